@@ -442,3 +442,156 @@ def late_results(test_results: DataFrame, due_times: DataFrame) -> DataFrame:
     )
     hours = F.timestamp_diff("MICROSECOND", F.col("due_at"), F.col("reported_at")) / F.lit(3_600_000_000.0)
     return late.select("result_id", "order_id", "reported_at", "due_at", hours.cast(T.DoubleType()).alias("hours_late"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+SET_MEMBERS_CTE = """members AS (
+  SELECT DISTINCT keycode AS set_key, name AS set_name, test_key
+  FROM (SELECT keycode, name, unnest(test_keys) AS test_key FROM test_sets) WHERE test_key IS NOT NULL)"""
+OUTSOURCED_CTE = """outsourced AS (
+  SELECT DISTINCT keycode AS set_key, name AS set_name, e.citi AS city, e.outsourcer AS outsourcer,
+    e.outsourcer_name AS outsourcer_full_name
+  FROM (SELECT keycode, name, unnest(outsourced) AS e FROM test_sets) WHERE e IS NOT NULL)"""
+ANALYZER_TESTS_CTE = """runs AS (
+  SELECT DISTINCT short_name AS analyzer, name AS analyzer_name, citi AS city, test_key
+  FROM (SELECT short_name, name, citi, unnest(test_keys) AS test_key FROM analyzers) WHERE test_key IS NOT NULL)"""
+WORKLIST_CTE = (
+    SET_MEMBERS_CTE
+    + """,
+worklist AS (
+  SELECT l.order_id, l.client_code, c.citi AS city, l.order_service AS service_code, m.set_key, m.test_key
+  FROM order_lines l
+  JOIN lab_clients c ON c.code = l.client_code
+  JOIN service_sets b ON b.sold_service_code = l.order_service AND b.citi = c.citi
+  JOIN members m ON m.set_key = b.test_set_keycode)"""
+)
+ROUTED_CTE = (
+    WORKLIST_CTE
+    + ",\n"
+    + OUTSOURCED_CTE
+    + ",\n"
+    + ANALYZER_TESTS_CTE
+    + """,
+routed AS (
+  SELECT w.*, CASE
+    WHEN EXISTS (SELECT 1 FROM outsourced x WHERE x.set_key = w.set_key AND x.city = w.city) THEN 'outsourced'
+    WHEN EXISTS (SELECT 1 FROM runs r WHERE r.test_key = w.test_key AND r.city = w.city) THEN 'local'
+    WHEN EXISTS (SELECT 1 FROM runs r WHERE r.test_key = w.test_key) THEN 'remote'
+    ELSE 'unroutable' END AS route
+  FROM worklist w)"""
+)
+
+CLIENT_PRICE_SQL = """SELECT p.client_code, p.service_code, s.full_name AS service_name, s.due_date, s.result_type,
+  s.container, p.cost
+FROM (SELECT DISTINCT client_code, service_code, cost FROM price_list) p JOIN services s ON s.code = p.service_code"""
+
+CLIENT_PRICE_FOR_SQL = f"SELECT * FROM ({CLIENT_PRICE_SQL}) WHERE client_code = '1000'"
+
+SET_REFERENCES_SQL = f"""WITH {SET_MEMBERS_CTE}
+SELECT m.set_key, m.set_name, m.test_key, r.id AS reference_id, r.sex, r.age_from, r.age_to, r.value_from,
+  r.value_to, r.text_referens
+FROM members m JOIN ref_ranges r ON r.test_keycode = m.test_key"""
+
+SET_REFERENCES_FOR_SQL = f"""WITH refs AS ({SET_REFERENCES_SQL}),
+busiest AS (SELECT set_key FROM refs GROUP BY set_key ORDER BY count(*) DESC, set_key ASC LIMIT 1)
+SELECT * FROM refs WHERE set_key IN (SELECT set_key FROM busiest)"""
+
+SERVICE_CATALOG_SQL = f"""WITH {SET_MEMBERS_CTE}
+SELECT b.citi AS city, s.code AS service_code, s.full_name AS service_name, s.due_date, s.result_type, s.container,
+  s.material, m.set_key, m.set_name, m.test_key, t.name AS test_name
+FROM service_sets b
+JOIN services s ON s.code = b.sold_service_code
+JOIN members m ON m.set_key = b.test_set_keycode
+JOIN lab_tests t ON t.test_key = m.test_key"""
+
+ORDER_WORKLIST_SQL = f"WITH {WORKLIST_CTE} SELECT * FROM worklist"
+
+ROUTE_WORKLIST_SQL = f"WITH {ROUTED_CTE} SELECT * FROM routed"
+
+ANALYZERS_BY_TEST_SQL = f"""WITH {ANALYZER_TESTS_CTE}
+SELECT t.test_key, t.name AS test_name, r.analyzer, r.analyzer_name, r.city
+FROM lab_tests t LEFT JOIN runs r ON r.test_key = t.test_key"""
+
+OUTSOURCED_SETS_SQL = f"""WITH {OUTSOURCED_CTE}
+SELECT city, set_key, set_name, outsourcer, outsourcer_full_name FROM outsourced"""
+
+CITY_OVERVIEW_SQL = f"""WITH {OUTSOURCED_CTE}
+SELECT c.name AS city, c.laboratory, coalesce(k.n, 0) AS n_clients, coalesce(a.n, 0) AS n_analyzers,
+  coalesce(s.n, 0) AS n_services, coalesce(o.n, 0) AS n_outsourced_sets
+FROM cities c
+LEFT JOIN (SELECT citi, count(*) AS n FROM lab_clients GROUP BY citi) k ON k.citi = c.name
+LEFT JOIN (SELECT citi, count(*) AS n FROM analyzers GROUP BY citi) a ON a.citi = c.name
+LEFT JOIN (SELECT citi, count(DISTINCT sold_service_code) AS n FROM service_sets GROUP BY citi) s ON s.citi = c.name
+LEFT JOIN (SELECT city, count(DISTINCT set_key) AS n FROM outsourced GROUP BY city) o ON o.city = c.name"""
+
+REGIONAL_SERVICE_DIFFERENCES_SQL = f"""WITH {SET_MEMBERS_CTE},
+contents AS (
+  SELECT b.sold_service_code, b.citi,
+    coalesce(list_sort(list(DISTINCT m.test_key) FILTER (WHERE m.test_key IS NOT NULL)), []::VARCHAR[]) AS content
+  FROM service_sets b LEFT JOIN members m ON m.set_key = b.test_set_keycode
+  GROUP BY b.sold_service_code, b.citi)
+SELECT sold_service_code AS service_code, count(*) AS n_cities, count(DISTINCT content) AS n_variants,
+  CAST(min(len(content)) AS BIGINT) AS smallest_variant, CAST(max(len(content)) AS BIGINT) AS largest_variant
+FROM contents GROUP BY sold_service_code HAVING count(DISTINCT content) > 1"""
+
+REFERENCE_COVERAGE_GAPS_SQL = f"""WITH {SET_MEMBERS_CTE},
+listed AS (SELECT test_key, count(*) AS n_sets FROM members GROUP BY test_key)
+SELECT l.test_key, t.name AS test_name, l.n_sets
+FROM listed l LEFT JOIN lab_tests t ON t.test_key = l.test_key
+WHERE NOT EXISTS (SELECT 1 FROM ref_ranges r WHERE r.test_keycode = l.test_key)"""
+
+SEX_SET_SQL = "CASE WHEN sex = '' THEN []::VARCHAR[] ELSE string_split(sex, ',') END"
+
+REFERENCE_AGE_GAPS_SQL = f"""WITH r AS (SELECT test_keycode, {SEX_SET_SQL} AS m, age_from, age_to FROM ref_ranges),
+grid AS (
+  SELECT t.test_keycode, s.sex, a.age
+  FROM (SELECT DISTINCT test_keycode FROM ref_ranges) t, (VALUES ('mail'), ('femail')) s(sex), range(0, 121) a(age)),
+uncovered AS (
+  SELECT g.* FROM grid g WHERE NOT EXISTS (
+    SELECT 1 FROM r WHERE r.test_keycode = g.test_keycode
+      AND (list_contains(r.m, 'joint') OR list_contains(r.m, g.sex))
+      AND (r.age_from IS NULL OR r.age_from <= g.age) AND (r.age_to IS NULL OR g.age <= r.age_to)))
+SELECT test_keycode AS test_key, sex, min(age) AS gap_from, max(age) AS gap_to
+FROM (SELECT *, age - row_number() OVER (PARTITION BY test_keycode, sex ORDER BY age) AS run FROM uncovered)
+GROUP BY test_keycode, sex, run"""
+
+REFERENCE_RANGE_OVERLAPS_SQL = f"""WITH r AS (SELECT id, test_keycode, {SEX_SET_SQL} AS m, age_from, age_to FROM ref_ranges)
+SELECT a.test_keycode AS test_key, a.id AS id_a, b.id AS id_b,
+  greatest(a.age_from, b.age_from) AS overlap_from, least(a.age_to, b.age_to) AS overlap_to
+FROM r a JOIN r b ON a.test_keycode = b.test_keycode AND a.id < b.id
+WHERE len(a.m) > 0 AND len(b.m) > 0
+  AND (list_has_any(a.m, b.m) OR list_contains(a.m, 'joint') OR list_contains(b.m, 'joint'))
+  AND (greatest(a.age_from, b.age_from) IS NULL OR least(a.age_to, b.age_to) IS NULL
+       OR least(a.age_to, b.age_to) - greatest(a.age_from, b.age_from) >= 1)"""
+
+CITY_DAILY_TEST_LOAD_SQL = f"""WITH {ROUTED_CTE}
+SELECT w.city, CAST(o.created_at AS DATE) AS day, w.route, count(*) AS n_tests, count(DISTINCT w.order_id) AS n_orders
+FROM routed w JOIN lab_orders o ON o.id = w.order_id GROUP BY 1, 2, 3"""
+
+TEST_VOLUME_BY_CITY_MONTH_SQL = f"""WITH {WORKLIST_CTE}
+SELECT w.city, CAST(date_trunc('month', o.created_at) AS DATE) AS month, w.test_key, count(*) AS n_tests
+FROM worklist w JOIN lab_orders o ON o.id = w.order_id GROUP BY 1, 2, 3"""
+
+OUTSOURCER_VOLUME_SQL = f"""WITH {ROUTED_CTE},
+credit AS (SELECT DISTINCT set_key, city, outsourcer FROM outsourced)
+SELECT c.outsourcer, w.city, count(*) AS n_tests, count(DISTINCT w.order_id) AS n_orders,
+  count(DISTINCT w.set_key) AS n_sets
+FROM routed w JOIN credit c ON c.set_key = w.set_key AND c.city = w.city
+WHERE w.route = 'outsourced' GROUP BY 1, 2"""
+
+REPEATED_TESTS_PER_ORDER_SQL = f"""WITH {WORKLIST_CTE}
+SELECT order_id, test_key, count(*) AS n_times, list_sort(list(DISTINCT service_code)) AS services
+FROM worklist GROUP BY order_id, test_key HAVING count(*) > 1"""
+
+ORDER_DUE_TIMES_SQL = """SELECT o.id, o.created_at, x.n_services, x.max_due_days,
+  o.created_at + to_days(x.max_due_days) AS due_at
+FROM lab_orders o JOIN (
+  SELECT l.order_id, count(DISTINCT l.order_service) AS n_services, CAST(max(s.due_date) AS INTEGER) AS max_due_days
+  FROM order_lines l JOIN services s ON s.code = l.order_service GROUP BY l.order_id) x ON x.order_id = o.id"""
+
+LATE_RESULTS_SQL = f"""WITH due AS ({ORDER_DUE_TIMES_SQL})
+SELECT t.result_id, t.order_id, t.reported_at, d.due_at,
+  (epoch_us(t.reported_at) - epoch_us(d.due_at)) / 3600000000.0 AS hours_late
+FROM test_results t JOIN due d ON d.id = t.order_id
+WHERE t.reported_at IS NOT NULL AND d.due_at IS NOT NULL AND t.reported_at > d.due_at"""

@@ -70,15 +70,15 @@ def _with_line_totals(orders: DataFrame, lines: DataFrame, price_list: DataFrame
     return orders.join(totals, "id", "left")
 
 
-def costed_orders(orders: DataFrame, lines: DataFrame, price_list: DataFrame) -> DataFrame:
-    """Orders after adding all of ``lines`` (see :func:`increment_order_cost`), plus ``n_lines``.
+def apply_line_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Orders with per-order line totals (``order_id, n_lines, n_unpriced, line_sum``) added.
 
-    ``n_lines`` is the number of the order's lines (0 when none); reports that
-    need both the new cost and the line count use this to scan lines once.
+    Returns the order columns with the new ``order_cost`` plus ``n_lines``
+    (0 when the order has no lines).  Totals of unknown orders are ignored.
     """
-    joined = _with_line_totals(orders, lines, price_list)
+    joined = orders.join(totals.withColumnRenamed("order_id", "id"), "id", "left")
     new_cost = (
-        F.when(F.col("n_lines").isNull(), F.col("order_cost"))
+        F.when(F.col("n_lines").isNull() | (F.col("n_lines") == 0), F.col("order_cost"))
         .when(F.col("n_unpriced") > 0, F.lit(None).cast(MONEY))
         .otherwise(adjust_money("order_cost", "line_sum"))
     )
@@ -92,6 +92,15 @@ def costed_orders(orders: DataFrame, lines: DataFrame, price_list: DataFrame) ->
     )
 
 
+def costed_orders(orders: DataFrame, lines: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Orders after adding all of ``lines`` (see :func:`increment_order_cost`), plus ``n_lines``.
+
+    ``n_lines`` is the number of the order's lines (0 when none); reports that
+    need both the new cost and the line count use this to scan lines once.
+    """
+    return apply_line_totals(orders, order_line_totals(lines, price_list))
+
+
 def increment_order_cost(orders: DataFrame, new_lines: DataFrame, price_list: DataFrame) -> DataFrame:
     """The next orders table after new lines arrive.
 
@@ -196,3 +205,73 @@ def active_prices_as_of(price_list: DataFrame, as_of: dt.datetime | str | None =
 def active_ranges_as_of(ref_ranges: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Normal ranges valid at ``as_of``, copied unchanged."""
     return active_as_of(ref_ranges, as_of)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+UNIQUE_PRICES_CTE = "prices AS (SELECT DISTINCT client_code, service_code, cost FROM price_list)"
+PRICED_LINES_CTE = (
+    UNIQUE_PRICES_CTE
+    + """,
+priced AS (
+  SELECT l.order_id, l.client_code, l.order_service, p.cost
+  FROM order_lines l
+  LEFT JOIN prices p ON p.client_code = l.client_code AND p.service_code = l.order_service)"""
+)
+LINE_TOTALS_CTE = (
+    PRICED_LINES_CTE
+    + """,
+totals AS (
+  SELECT order_id, count(*) AS n_lines, count(*) - count(cost) AS n_unpriced, sum(cost) AS line_sum
+  FROM priced GROUP BY order_id)"""
+)
+COSTED_ORDERS_CTE = (
+    LINE_TOTALS_CTE
+    + """,
+costed AS (
+  SELECT o.id, o.client_code,
+    CAST(CASE WHEN t.order_id IS NULL THEN o.order_cost
+              WHEN t.n_unpriced > 0 THEN NULL
+              ELSE o.order_cost + t.line_sum END AS DECIMAL(10,2)) AS order_cost,
+    o.status, o.created_at, coalesce(t.n_lines, 0) AS n_lines
+  FROM lab_orders o LEFT JOIN totals t ON t.order_id = o.id)"""
+)
+
+PRICE_LINES_SQL = f"WITH {PRICED_LINES_CTE} SELECT order_id, client_code, order_service, cost FROM priced"
+
+INCREMENT_ORDER_COST_SQL = (
+    f"WITH {COSTED_ORDERS_CTE} SELECT id, client_code, order_cost, status, created_at FROM costed"
+)
+
+COST_OVERFLOW_ORDERS_SQL = f"""WITH {LINE_TOTALS_CTE}
+SELECT o.id, CAST(o.order_cost + t.line_sum AS DECIMAL(22,2)) AS exact_cost
+FROM lab_orders o JOIN totals t ON t.order_id = o.id
+WHERE t.n_lines > 0 AND t.n_unpriced = 0 AND abs(o.order_cost + t.line_sum) >= 100000000"""
+
+ORDER_COST_DRIFT_SQL = f"""WITH {LINE_TOTALS_CTE}
+SELECT id, client_code, stored_cost, line_total FROM (
+  SELECT o.id, o.client_code, o.order_cost AS stored_cost,
+    CAST(CASE WHEN t.n_unpriced > 0 THEN NULL ELSE t.line_sum END AS DECIMAL(20,2)) AS line_total
+  FROM lab_orders o JOIN totals t ON t.order_id = o.id)
+WHERE stored_cost IS DISTINCT FROM line_total"""
+
+UNPRICED_LINES_BY_CLIENT_SQL = f"""WITH {PRICED_LINES_CTE}
+SELECT client_code, order_service, count(*) AS n_lines, count(DISTINCT order_id) AS n_orders
+FROM priced WHERE cost IS NULL GROUP BY client_code, order_service"""
+
+EXPIRED_PRICE_LINES_SQL = """WITH prices AS (SELECT DISTINCT * FROM price_list)
+SELECT order_id, client_code, order_service, cost, created_at, date_from, date_to, problem FROM (
+  SELECT l.order_id, l.client_code, l.order_service, p.cost, o.created_at, p.date_from, p.date_to,
+    CASE WHEN p.date_to IS NOT NULL AND CAST(p.date_to AS TIMESTAMP) <= o.created_at THEN 'expired'
+         WHEN p.date_from > timezone('UTC', o.created_at) THEN 'not_yet_valid' END AS problem
+  FROM order_lines l
+  JOIN lab_orders o ON o.id = l.order_id
+  JOIN prices p ON p.client_code = l.client_code AND p.service_code = l.order_service
+  WHERE o.created_at IS NOT NULL)
+WHERE problem IS NOT NULL"""
+
+ACTIVE_PRICES_AS_OF_SQL = """SELECT DISTINCT client_code, service_code, cost, date_from, date_to FROM price_list
+WHERE date_from <= TIMESTAMPTZ '2027-01-01 00:00:00+00' AND (date_to IS NULL OR date_to > DATE '2027-01-01')"""
+
+ACTIVE_RANGES_AS_OF_SQL = """SELECT * FROM ref_ranges
+WHERE date_from <= TIMESTAMPTZ '2027-01-01 00:00:00+00' AND (date_to IS NULL OR date_to > DATE '2027-01-01')"""

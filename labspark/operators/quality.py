@@ -467,3 +467,131 @@ def table_verdicts(tables: Tables, names: Sequence[str]) -> DataFrame:
         for name in names
     ]
     return _union_all(frames, "table_verdicts").withColumn("accepted", F.col("violating_rows") == 0)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# Each statement is spelled out from the same declared specs, one SELECT per rule.
+
+
+def _sql_values(table: str, spec: str) -> str:
+    base, field, is_list = _split_spec(spec)
+    if not is_list:
+        return f"SELECT {base} AS v FROM {table}"
+    element = "e" if field is None else f"e.{field}"
+    return f"SELECT {element} AS v FROM (SELECT unnest({base}) AS e FROM {table})"
+
+
+def _sql_key_rows(table: str, columns: Sequence[str]) -> str:
+    lists = {_split_spec(c)[0] for c in columns if _split_spec(c)[2]}
+    parts = []
+    for i, spec in enumerate(columns):
+        base, field, is_list = _split_spec(spec)
+        parts.append(f"{('e' if field is None else 'e.' + field) if is_list else base} AS k{i}")
+    source = f"(SELECT *, unnest({next(iter(lists))}) AS e FROM {table})" if lists else table
+    return f"SELECT {', '.join(parts)} FROM {source}"
+
+
+def _sql_key_text(n: int, null_text: bool = False) -> str:
+    parts = [f"coalesce(CAST(k{i} AS VARCHAR), 'NULL')" if null_text else f"CAST(k{i} AS VARCHAR)" for i in range(n)]
+    return " || '|' || ".join(parts)
+
+
+def _not_null_sql() -> str:
+    selects = []
+    for table, columns in NOT_NULL.items():
+        for spec in columns:
+            base, field, is_list = _split_spec(spec)
+            if not is_list:
+                count = f"count(*) FILTER (WHERE {base} IS NULL)"
+            elif field is None:
+                count = f"coalesce(sum(len(list_filter({base}, lambda x: x IS NULL))), 0)"
+            else:
+                count = f"coalesce(sum(len(list_filter({base}, lambda x: x IS NULL OR x.{field} IS NULL))), 0)"
+            selects.append(
+                f"SELECT '{table}' AS table_name, '{spec}' AS column_name, CAST({count} AS BIGINT) AS n_rows FROM {table}"
+            )
+    return "SELECT * FROM (\n" + "\nUNION ALL ".join(selects) + "\n) WHERE n_rows > 0"
+
+
+def _unique_sql() -> str:
+    selects = []
+    for table, keys in UNIQUE.items():
+        for columns in keys:
+            n = len(columns)
+            not_null = " AND ".join(f"k{i} IS NOT NULL" for i in range(n))
+            group = ", ".join(f"k{i}" for i in range(n))
+            selects.append(
+                f"SELECT '{table}' AS table_name, '{','.join(columns)}' AS key_columns, "
+                f"{_sql_key_text(n)} AS key_value, count(*) AS n_rows "
+                f"FROM ({_sql_key_rows(table, columns)}) WHERE {not_null} GROUP BY {group} HAVING count(*) > 1"
+            )
+    return "\nUNION ALL ".join(selects)
+
+
+def _primary_key_sql() -> str:
+    selects = []
+    for table, columns in PRIMARY_KEYS.items():
+        n = len(columns)
+        any_null = " OR ".join(f"k{i} IS NULL" for i in range(n))
+        group = ", ".join(f"k{i}" for i in range(n))
+        rows = _sql_key_rows(table, columns)
+        head = f"SELECT '{table}' AS table_name, '{','.join(columns)}' AS key_columns"
+        selects.append(
+            f"{head}, {_sql_key_text(n)} AS key_value, 'repeated' AS problem, count(*) AS n_rows "
+            f"FROM ({rows}) WHERE NOT ({any_null}) GROUP BY {group} HAVING count(*) > 1"
+        )
+        selects.append(
+            f"{head}, {_sql_key_text(n, True)} AS key_value, 'null' AS problem, count(*) AS n_rows "
+            f"FROM ({rows}) WHERE {any_null} GROUP BY 3"
+        )
+    return "\nUNION ALL ".join(selects)
+
+
+def _foreign_key_sql() -> str:
+    selects = []
+    for fk in FOREIGN_KEYS:
+        selects.append(
+            f"SELECT '{fk.child}' AS child, '{fk.parent}' AS parent, CAST(v AS VARCHAR) AS bad_value, count(*) AS n_rows "
+            f"FROM ({_sql_values(fk.child_table, fk.child_column)}) c WHERE v IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {fk.parent_table} p WHERE p.{fk.parent_column} = c.v) GROUP BY v"
+        )
+    return "\nUNION ALL ".join(selects)
+
+
+def _domain_sql() -> str:
+    predicates = []
+    for limit, columns in LENGTH_LIMITS.items():
+        predicates += [(q, f"length_{limit}", f"length({{c}}) > {limit}") for q in columns]
+    predicates += [(q, "range_0_255", "({c} < 0 OR {c} > 255)") for q in UNSIGNED_BYTE_COLUMNS]
+    predicates += [(q, "negative", "{c} < 0") for q in NON_NEGATIVE_COLUMNS]
+    predicates += [(q, "text_bytes", f"strlen({{c}}) > {TEXT_MAX_BYTES}") for q in TEXT_COLUMNS]
+    selects = []
+    for qualified, rule, predicate in predicates:
+        table, column = qualified.split(".")
+        selects.append(
+            f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+            f"substring(CAST({column} AS VARCHAR), 1, {BAD_VALUE_CHARS}) AS bad_value, count(*) AS n_rows "
+            f"FROM {table} WHERE {predicate.format(c=column)} GROUP BY 4"
+        )
+    return "\nUNION ALL ".join(selects)
+
+
+def _set_member_sql() -> str:
+    selects = []
+    for qualified, allowed in SET_COLUMNS.items():
+        table, column = qualified.split(".")
+        allowed_list = ", ".join(f"'{a}'" for a in allowed)
+        selects.append(
+            f"SELECT '{table}' AS table_name, '{column}' AS column_name, m AS bad_member, count(*) AS n_rows FROM ("
+            f"SELECT unnest(list_distinct(CASE WHEN {column} = '' THEN []::VARCHAR[] "
+            f"ELSE string_split({column}, ',') END)) AS m FROM {table}) WHERE m NOT IN ({allowed_list}) GROUP BY m"
+        )
+    return "\nUNION ALL ".join(selects)
+
+
+NOT_NULL_VIOLATIONS_SQL = _not_null_sql()
+UNIQUE_VIOLATIONS_SQL = _unique_sql()
+PRIMARY_KEY_VIOLATIONS_SQL = _primary_key_sql()
+FOREIGN_KEY_ORPHANS_SQL = _foreign_key_sql()
+DOMAIN_VIOLATIONS_SQL = _domain_sql()
+SET_MEMBER_VIOLATIONS_SQL = _set_member_sql()

@@ -172,3 +172,68 @@ def monthly_test_means(test_results: DataFrame) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+JUDGED_CTE = """ranges AS (
+  SELECT *, CASE WHEN sex = '' THEN []::VARCHAR[] ELSE string_split(sex, ',') END AS m FROM ref_ranges),
+candidates AS (
+  SELECT t.result_id, r.id, r.value_from, r.value_to, r.text_referens,
+    row_number() OVER (PARTITION BY t.result_id ORDER BY
+      CASE WHEN t.sex IS NOT NULL AND list_contains(r.m, t.sex) THEN 0 ELSE 1 END,
+      r.age_from DESC NULLS LAST, r.id) AS pick
+  FROM test_results t JOIN ranges r ON r.test_keycode = t.test_key
+  WHERE CASE WHEN t.age IS NULL THEN r.age_from IS NULL AND r.age_to IS NULL
+             ELSE (r.age_from IS NULL OR r.age_from <= t.age) AND (r.age_to IS NULL OR t.age <= r.age_to) END
+    AND (list_contains(r.m, 'joint') OR (t.sex IS NOT NULL AND list_contains(r.m, t.sex)))),
+places AS (SELECT test_key, first(decimal_place) AS decimal_place FROM lab_tests GROUP BY test_key),
+judged AS (
+  SELECT t.result_id, t.order_id, t.test_key, c.id AS reference_id,
+    CASE p.decimal_place WHEN 0 THEN CAST(round(t.value, 0) AS DECIMAL(10,4))
+                         WHEN 1 THEN CAST(round(t.value, 1) AS DECIMAL(10,4))
+                         WHEN 2 THEN CAST(round(t.value, 2) AS DECIMAL(10,4))
+                         WHEN 3 THEN CAST(round(t.value, 3) AS DECIMAL(10,4))
+                         ELSE t.value END AS reported_value,
+    CASE WHEN c.result_id IS NULL THEN 'no_range'
+         WHEN t.value IS NOT NULL AND (c.value_from IS NOT NULL OR c.value_to IS NOT NULL) THEN
+           CASE WHEN t.value < c.value_from THEN 'low' WHEN t.value > c.value_to THEN 'high' ELSE 'normal' END
+         WHEN t.text_value IS NOT NULL AND c.text_referens IS NOT NULL THEN
+           CASE WHEN lower(regexp_replace(t.text_value, '^\\s+|\\s+$', '', 'g'))
+                   = lower(regexp_replace(c.text_referens, '^\\s+|\\s+$', '', 'g'))
+                THEN 'normal' ELSE 'abnormal' END
+         ELSE 'unknown' END AS flag
+  FROM test_results t
+  LEFT JOIN candidates c ON c.result_id = t.result_id AND c.pick = 1
+  LEFT JOIN places p ON p.test_key = t.test_key)"""
+
+FLAG_RESULTS_SQL = f"WITH {JUDGED_CTE} SELECT result_id, test_key, reference_id, reported_value, flag FROM judged"
+
+ABNORMAL_RATE_BY_TEST_SQL = f"""WITH {JUDGED_CTE},
+counts AS (
+  SELECT test_key, count(*) AS n_results,
+    count(*) FILTER (WHERE flag = 'low') AS n_low, count(*) FILTER (WHERE flag = 'high') AS n_high,
+    count(*) FILTER (WHERE flag = 'normal') AS n_normal, count(*) FILTER (WHERE flag = 'abnormal') AS n_abnormal,
+    count(*) FILTER (WHERE flag = 'no_range') AS n_no_range, count(*) FILTER (WHERE flag = 'unknown') AS n_unknown
+  FROM judged GROUP BY test_key)
+SELECT *, CASE WHEN n_low + n_high + n_abnormal + n_normal > 0
+  THEN (n_low + n_high + n_abnormal) / (n_low + n_high + n_abnormal + n_normal) END AS abnormal_share
+FROM counts"""
+
+ABNORMAL_RESULTS_BY_CLIENT_SQL = f"""WITH {JUDGED_CTE},
+counts AS (
+  SELECT o.client_code, count(*) AS n_results,
+    count(*) FILTER (WHERE flag IN ('low', 'high', 'abnormal')) AS n_flagged,
+    count(*) FILTER (WHERE flag IN ('low', 'high', 'abnormal', 'normal')) AS n_judged
+  FROM judged j JOIN lab_orders o ON o.id = j.order_id GROUP BY o.client_code)
+SELECT *, CASE WHEN n_judged > 0 THEN n_flagged / n_judged END AS flagged_share FROM counts"""
+
+DUPLICATE_RESULT_RERUNS_SQL = """SELECT order_id, test_key, count(*) AS n_results, min(result_id) AS first_result_id,
+  first(result_id ORDER BY reported_at DESC NULLS LAST, result_id DESC) AS latest_result_id,
+  count(DISTINCT value) AS distinct_values
+FROM test_results GROUP BY order_id, test_key HAVING count(*) > 1"""
+
+MONTHLY_TEST_MEANS_SQL = """SELECT test_key, CAST(date_trunc('month', reported_at) AS DATE) AS month, count(*) AS n_values,
+  avg(CAST(value AS DOUBLE)) AS mean, stddev_samp(CAST(value AS DOUBLE)) AS sd, min(value) AS min_value,
+  max(value) AS max_value
+FROM test_results WHERE value IS NOT NULL AND reported_at IS NOT NULL GROUP BY 1, 2"""

@@ -77,3 +77,10 @@ def estimated_reference_intervals(test_results: DataFrame, min_values: int = 120
         .where(F.col("n_values") >= min_values)
         .select("test_key", "sex", "n_values", F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"))
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+FREQUENT_SERVICES_SQL = """WITH coded AS (SELECT order_service FROM order_lines WHERE order_service IS NOT NULL)
+SELECT order_service, count(*) AS est_lines FROM coded GROUP BY order_service
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM coded)"""

@@ -18,7 +18,8 @@ from labspark.plans.views import register_views as _register_views
 from labspark.plans.views import view_sizes
 from labspark.schema import SCHEMAS
 from labspark.session import apply_settings, shared_dir
-from labspark.sources import ingest, read_table, sinks
+from labspark.sources import ingest, read_table, sinks, table_path
+from labspark.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -429,3 +430,59 @@ def ingest_order_batch(spark: SparkSession, root: str) -> DataFrame:
     )
     return ingest.ingest_order_batch(orders, lines, clients, services, prices, shared_dir(spark, "ingest"))
 
+
+
+# --- streams -------------------------------------------------------------------
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_order_cost(spark: SparkSession, root: str) -> DataFrame:
+    orders, prices = _tables(spark, root, "lab_orders", "price_list")
+    work = shared_dir(spark, "stream-order-cost")
+    lines = streams.table_stream(spark, table_path(root, "order_lines"), "order_lines")
+    _run(streams.stream_order_cost(lines, lambda: read_table(spark, root, "price_list"), work, f"{work}/_checkpoint"))
+    return streams.current_orders(spark, orders, work)
+
+
+def stream_client_spend(spark: SparkSession, root: str) -> DataFrame:
+    apply_settings(spark)
+    work = shared_dir(spark, "stream-client-spend")
+    lines = streams.table_stream(spark, table_path(root, "order_lines"), "order_lines")
+    _run(streams.stream_client_spend(lines, lambda: read_table(spark, root, "price_list"), work, f"{work}/_checkpoint"))
+    return streams.current_client_spend(spark, work)
+
+
+def stream_daily_client_orders(spark: SparkSession, root: str) -> DataFrame:
+    apply_settings(spark)
+    work = shared_dir(spark, "stream-daily-orders")
+    orders = streams.table_stream(spark, table_path(root, "lab_orders"), "lab_orders")
+    _run(streams.stream_daily_client_orders(orders, work, f"{work}/_checkpoint"))
+    return streams.current_daily_client_orders(spark, work)
+
+
+def stream_flag_results(spark: SparkSession, root: str) -> DataFrame:
+    ranges, tests = _tables(spark, root, "ref_ranges", "lab_tests")
+    work = shared_dir(spark, "stream-flags")
+    res = streams.table_stream(spark, table_path(root, "test_results"), "test_results")
+    _run(streams.stream_flag_results(res, ranges, tests, f"{work}/flags", f"{work}/_checkpoint"))
+    return spark.read.parquet(f"{work}/flags").select(*results.FLAG_COLUMNS)
+
+
+def stream_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    apply_settings(spark)
+    work = shared_dir(spark, "stream-quarantine")
+    lines = streams.table_stream(spark, table_path(root, "order_lines"), "order_lines")
+    _run(streams.stream_line_quarantine(
+        lines,
+        lambda: read_table(spark, root, "lab_orders"),
+        lambda: read_table(spark, root, "lab_clients"),
+        lambda: read_table(spark, root, "services"),
+        work,
+        f"{work}/_checkpoint",
+    ))
+    return streams.read_quarantine(spark, work)

@@ -115,8 +115,8 @@ def assign_order_ids(orders: DataFrame, start: int = 1) -> DataFrame:
     return numbered.select(F.col("id").alias("old_id"), "new_id")
 
 
-def line_faults(lines: DataFrame, orders: DataFrame, clients: DataFrame, services: DataFrame) -> DataFrame:
-    """One row per fault of a line occurrence; a line with two faults gives two rows.
+def line_checks(lines: DataFrame, orders: DataFrame, clients: DataFrame, services: DataFrame) -> DataFrame:
+    """Every line with ``faults``, the array of its faults (empty for a good line).
 
     Faults, by exact comparison: 'null_service', 'unknown_service',
     'unknown_order' and 'unknown_client'.  A line whose client differs from
@@ -140,7 +140,14 @@ def line_faults(lines: DataFrame, orders: DataFrame, clients: DataFrame, service
         ),
         lambda f: f.isNotNull(),
     )
-    return checked.select("order_id", "client_code", "order_service", F.explode(faults).alias("fault"))
+    return checked.select("order_id", "client_code", "order_service", faults.alias("faults"))
+
+
+def line_faults(lines: DataFrame, orders: DataFrame, clients: DataFrame, services: DataFrame) -> DataFrame:
+    """One row per fault of a line occurrence; a line with two faults gives two rows."""
+    return line_checks(lines, orders, clients, services).select(
+        "order_id", "client_code", "order_service", F.explode("faults").alias("fault")
+    )
 
 
 def ingest_order_batch(
@@ -170,3 +177,27 @@ def ingest_order_batch(
         costed = increment_order_cost(headers, typed_lines, price_list)
         publish({"lab_orders": costed, "order_lines": typed_lines}, out, mode="append")
     return faults
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+LINE_FAULTS_SQL = """WITH checked AS (
+  SELECT l.order_id, l.client_code, l.order_service, [
+    CASE WHEN l.order_service IS NULL THEN 'null_service' END,
+    CASE WHEN l.order_service IS NOT NULL AND s.code IS NULL THEN 'unknown_service' END,
+    CASE WHEN o.id IS NULL THEN 'unknown_order' END,
+    CASE WHEN c.code IS NULL THEN 'unknown_client' END] AS faults
+  FROM order_lines l
+  LEFT JOIN (SELECT DISTINCT code FROM services) s ON s.code = l.order_service
+  LEFT JOIN (SELECT DISTINCT id FROM lab_orders) o ON o.id = l.order_id
+  LEFT JOIN (SELECT DISTINCT code FROM lab_clients) c ON c.code = l.client_code)
+SELECT order_id, client_code, order_service, fault
+FROM (SELECT order_id, client_code, order_service, unnest(faults) AS fault FROM checked)
+WHERE fault IS NOT NULL"""
+
+APPLY_ORDER_DEFAULTS_SQL = """SELECT id, client_code, CAST(0 AS DECIMAL(10,2)) AS order_cost, CAST(0 AS TINYINT) AS status,
+  TIMESTAMP '2027-01-01 00:00:00' AS created_at
+FROM lab_orders"""
+
+ASSIGN_ORDER_IDS_SQL = """SELECT id AS old_id, row_number() OVER (ORDER BY created_at ASC NULLS LAST, id ASC) AS new_id
+FROM lab_orders"""

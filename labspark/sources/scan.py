@@ -35,3 +35,7 @@ def read_tables(spark: SparkSession, root: str, tables: Iterable[str]) -> dict[s
 def typed_table_scan(spark: SparkSession, root: str, table: str = "lab_orders") -> DataFrame:
     """Every stored row of ``table``, repeats and NULLs included, with declared types."""
     return read_table(spark, root, table)
+
+
+# Reference SQL (DuckDB): a typed scan returns the stored rows unchanged.
+TYPED_ORDERS_SQL = "SELECT * FROM lab_orders"

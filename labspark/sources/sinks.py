@@ -99,3 +99,7 @@ def replace_table(df: DataFrame, root: str, table: str) -> DataFrame:
     """
     publish({table: df}, root)
     return read_published(df.sparkSession, root, table, schema=df.schema)
+
+
+# Reference SQL (DuckDB): a reloaded table reads back exactly as its input.
+RELOADED_SERVICES_SQL = "SELECT * FROM services"
