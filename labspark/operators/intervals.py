@@ -9,16 +9,21 @@ conditions ``|v - m_j| <= 3 s_j``, so the whole state of a test is its short
 list of ``(m_j, s_j)`` pairs.  Each pass is one aggregate over the values,
 joined to that per-test state (one small row per test), and tests that have
 converged drop out of later passes.  No test's values are ever gathered in
-one task, however many it has, and the state is checkpointed each pass so
-the lineage stays one pass deep.
+one task, however many it has, and the lineage stays one pass deep: each
+pass's state is written as a small table in the shared folder and read
+back.  The narrow ``(test_key, value)`` input is persisted for the passes; a
+lost block is recomputed from the scan.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labspark.session import shared_dir
+
 MIN_VALUES = 20
 Z_95 = 1.96
 CUTOFF_SD = 3.0
@@ -34,10 +39,26 @@ def _stats() -> list[F.Column]:
     ]
 
 
-def trimmed_reference_intervals(test_results: DataFrame, min_values: int = MIN_VALUES) -> DataFrame:
-    """Per test with at least ``min_values`` values: the trimmed mean, sd and mean +/- 1.96 sd."""
-    values = test_results.where(F.col("value").isNotNull()).select(
-        "test_key", F.col("value").cast(T.DoubleType()).alias("v")
+def _stored(state: DataFrame, work: str, step: int) -> DataFrame:
+    path = f"{work}/pass={step}"
+    state.write.mode("errorifexists").parquet(path)
+    return state.sparkSession.read.parquet(path)
+
+
+def trimmed_reference_intervals(
+    test_results: DataFrame, min_values: int = MIN_VALUES, work: str | None = None
+) -> DataFrame:
+    """Per test with at least ``min_values`` values: the trimmed mean, sd and mean +/- 1.96 sd.
+
+    ``work`` is a folder for the per-pass state; by default a fresh folder
+    below the session's shared checkpoint folder.
+    """
+    if work is None:
+        work = shared_dir(test_results.sparkSession, "trimmed-intervals")
+    values = (
+        test_results.where(F.col("value").isNotNull())
+        .select("test_key", F.col("value").cast(T.DoubleType()).alias("v"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     state = (
         values.groupBy("test_key")
@@ -53,13 +74,14 @@ def trimmed_reference_intervals(test_results: DataFrame, min_values: int = MIN_V
             F.lit(0).alias("passes"),
             F.lit(False).alias("done"),
         )
-        .checkpoint(eager=True)
     )
+    step = 0
+    state = _stored(state, work, step)
     while not state.where(~F.col("done")).isEmpty():
         active = state.where(~F.col("done")).select(
             "test_key", F.array_append("conds", F.struct(F.col("m").alias("m"), F.col("s").alias("s"))).alias("next_conds")
         )
-        kept = values.join(active, "test_key", "inner").where(
+        kept = values.join(F.broadcast(active), "test_key", "inner").where(
             F.forall("next_conds", lambda c: F.abs(F.col("v") - c["m"]) <= F.lit(CUTOFF_SD) * c["s"])
         )
         nxt = kept.groupBy("test_key").agg(
@@ -67,7 +89,9 @@ def trimmed_reference_intervals(test_results: DataFrame, min_values: int = MIN_V
             F.avg("v").alias("next_m"),
             F.stddev_pop("v").alias("next_s"),
         )
-        joined = state.join(active, "test_key", "left").join(nxt, "test_key", "left")
+        joined = state.join(nxt, "test_key", "left").withColumn(
+            "next_conds", F.array_append("conds", F.struct(F.col("m").alias("m"), F.col("s").alias("s")))
+        )
         moving = ~F.col("done") & (F.coalesce(F.col("next_n"), F.lit(0)) != F.col("n"))
         state = joined.select(
             "test_key",
@@ -78,7 +102,10 @@ def trimmed_reference_intervals(test_results: DataFrame, min_values: int = MIN_V
             F.when(moving, F.col("next_s")).otherwise(F.col("s")).alias("s"),
             F.when(moving, F.col("passes") + 1).otherwise(F.col("passes")).alias("passes"),
             (F.col("done") | ~moving).alias("done"),
-        ).checkpoint(eager=True)
+        )
+        step += 1
+        state = _stored(state, work, step)
+    values.unpersist()
     return state.select(
         "test_key",
         "n_start",
