@@ -595,3 +595,17 @@ SELECT t.result_id, t.order_id, t.reported_at, d.due_at,
   (epoch_us(t.reported_at) - epoch_us(d.due_at)) / 3600000000.0 AS hours_late
 FROM test_results t JOIN due d ON d.id = t.order_id
 WHERE t.reported_at IS NOT NULL AND d.due_at IS NOT NULL AND t.reported_at > d.due_at"""
+
+ORDER_COMPLETENESS_SQL = f"""WITH {WORKLIST_CTE},
+planned AS (SELECT DISTINCT order_id, test_key FROM worklist),
+reported AS (SELECT DISTINCT order_id, test_key FROM test_results WHERE reported_at IS NOT NULL),
+pairs AS (
+  SELECT coalesce(p.order_id, r.order_id) AS order_id, p.order_id IS NOT NULL AS is_planned,
+    r.order_id IS NOT NULL AS is_reported
+  FROM planned p FULL JOIN reported r ON r.order_id = p.order_id AND r.test_key = p.test_key)
+SELECT order_id, count(*) FILTER (WHERE is_planned) AS n_planned,
+  count(*) FILTER (WHERE is_planned AND is_reported) AS n_reported,
+  count(*) FILTER (WHERE is_planned AND NOT is_reported) AS n_missing,
+  count(*) FILTER (WHERE is_reported AND NOT is_planned) AS n_unplanned,
+  count(*) FILTER (WHERE is_planned AND NOT is_reported) = 0 AS complete
+FROM pairs GROUP BY order_id"""

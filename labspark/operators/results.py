@@ -237,3 +237,32 @@ MONTHLY_TEST_MEANS_SQL = """SELECT test_key, CAST(date_trunc('month', reported_a
   avg(CAST(value AS DOUBLE)) AS mean, stddev_samp(CAST(value AS DOUBLE)) AS sd, min(value) AS min_value,
   max(value) AS max_value
 FROM test_results WHERE value IS NOT NULL AND reported_at IS NOT NULL GROUP BY 1, 2"""
+
+
+def order_completeness(worklist: DataFrame, test_results: DataFrame) -> DataFrame:
+    """Per order: tests planned by its lines, how many are reported, missing, or reported unplanned.
+
+    A planned test is a distinct (order, test) of the worklist; a reported
+    test is a distinct (order, test) with a non-NULL ``reported_at``.  Both
+    sides are reduced to distinct pairs before one full outer join on the
+    pair, so a repeated line or a re-run counts once.
+    """
+    planned = worklist.select("order_id", "test_key").distinct().withColumn("_planned", F.lit(True))
+    reported = (
+        test_results.where(F.col("reported_at").isNotNull())
+        .select("order_id", "test_key")
+        .distinct()
+        .withColumn("_reported", F.lit(True))
+    )
+    both = planned.join(reported, ["order_id", "test_key"], "full")
+    p, r = F.coalesce(F.col("_planned"), F.lit(False)), F.coalesce(F.col("_reported"), F.lit(False))
+    return (
+        both.groupBy("order_id")
+        .agg(
+            F.count_if(p).alias("n_planned"),
+            F.count_if(p & r).alias("n_reported"),
+            F.count_if(p & ~r).alias("n_missing"),
+            F.count_if(~p & r).alias("n_unplanned"),
+        )
+        .withColumn("complete", F.col("n_missing") == 0)
+    )

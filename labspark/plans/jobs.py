@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labspark.operators import billing, catalog, intervals, pricing, quality, reports, results, sketches
+from labspark.operators import billing, catalog, intervals, planning, pricing, quality, reports, results, sketches
 from labspark.plans import loading
 from labspark.plans.views import register_views as _register_views
 from labspark.plans.views import view_sizes
@@ -486,3 +486,23 @@ def stream_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/_checkpoint",
     ))
     return streams.read_quarantine(spark, work)
+
+
+# --- planning ------------------------------------------------------------------
+
+
+def client_segments(spark: SparkSession, root: str) -> DataFrame:
+    lines, prices, clients = _tables(spark, root, "order_lines", "price_list", "lab_clients")
+    return planning.client_segments(lines, prices, clients)
+
+
+def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    orders, lines, clients, bridge, test_sets = _tables(
+        spark, root, "lab_orders", "order_lines", "lab_clients", "service_sets", "test_sets"
+    )
+    return planning.daily_demand_forecast(orders, lines, clients, bridge, test_sets)
+
+
+def order_completeness(spark: SparkSession, root: str) -> DataFrame:
+    (res,) = _tables(spark, root, "test_results")
+    return results.order_completeness(order_worklist(spark, root), res)
