@@ -18,7 +18,7 @@ from labspark.plans.views import register_views as _register_views
 from labspark.plans.views import view_sizes
 from labspark.schema import SCHEMAS
 from labspark.session import apply_settings, shared_dir
-from labspark.sources import ingest, read_table, sinks, table_path
+from labspark.sources import ingest, read_table, sinks, spread, table_path
 from labspark.streaming import jobs as streams
 
 
@@ -276,12 +276,12 @@ def late_results(spark: SparkSession, root: str) -> DataFrame:
 
 def _judged(spark: SparkSession, root: str) -> DataFrame:
     res, ranges, tests = _tables(spark, root, "test_results", "ref_ranges", "lab_tests")
-    return results.judge_results(res, ranges, tests)
+    return results.judge_results(spread(res), ranges, tests)
 
 
 def flag_results(spark: SparkSession, root: str) -> DataFrame:
     res, ranges, tests = _tables(spark, root, "test_results", "ref_ranges", "lab_tests")
-    return results.flag_results(res, ranges, tests)
+    return results.flag_results(spread(res), ranges, tests)
 
 
 def abnormal_rate_by_test(spark: SparkSession, root: str) -> DataFrame:
@@ -342,7 +342,7 @@ def typed_table_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
     apply_settings(spark)
-    names = _register_views(spark, root, ["price_list", "services", "test_sets", "ref_ranges"])
+    names = _register_views(spark, root)
     return view_sizes(spark, names)
 
 

@@ -32,6 +32,19 @@ def read_tables(spark: SparkSession, root: str, tables: Iterable[str]) -> dict[s
     return {t: read_table(spark, root, t) for t in tables}
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly partitioned input over the session's parallelism before CPU-heavy row work.
+
+    A large table already arrives in many file splits and is returned
+    unchanged; a table stored in a few row groups is redistributed
+    round-robin so that per-row work does not run in one or two tasks.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
+
+
 def typed_table_scan(spark: SparkSession, root: str, table: str = "lab_orders") -> DataFrame:
     """Every stored row of ``table``, repeats and NULLs included, with declared types."""
     return read_table(spark, root, table)
