@@ -9,7 +9,9 @@ Two exactly-once patterns are used:
   makes a restart continue after the last completed batch.  The current
   state is the base table combined with the sum of all partials, so no
   state store grows with the data, which matters because nothing ever
-  closes an order to new lines or a day to late orders.
+  closes an order to new lines or a day to late orders.  Because partials
+  are additive, :func:`compact_partials` can fold all completed batches into
+  one base table at any time, keeping reads fast on a long-running stream.
 * **File sink** (result flags).  Flags depend on one result only, so the
   flagged rows are appended to a Parquet sink whose commit log makes each
   batch visible exactly once.
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,9 +35,11 @@ from labspark.operators.pricing import apply_line_totals, order_line_totals, pri
 from labspark.operators.results import FLAG_COLUMNS, judge_results
 from labspark.schema import SCHEMAS
 from labspark.sources.ingest import line_checks
+from labspark.sources.sinks import publish, read_published
 
 Source = DataFrame | Callable[[], DataFrame]
 PARTIALS = "partials"
+COMPACTED = "compacted"
 
 
 def _current(source: Source) -> DataFrame:
@@ -69,14 +74,49 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
 
 
 def partials(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """All partial totals written below ``out`` (empty when no batch has completed)."""
+    """All partial totals written below ``out`` with their ``batch_id`` (empty when none)."""
+    names = [f.name for f in spark.createDataFrame([], schema).schema]
     path = f"{out}/{PARTIALS}"
     try:
-        return spark.read.parquet(path).select(*[f.name for f in spark.createDataFrame([], schema).schema])
-    except Exception as err:  # no batch has been written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+        return spark.read.parquet(path).select(*names, "batch_id")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
+
+
+def _merge(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    return df.groupBy(*keys).agg(*[F.sum(m).cast(df.schema[m].dataType).alias(m) for m in measures])
+
+
+def merged_partials(spark: SparkSession, out: str, schema: str, keys: list[str]) -> DataFrame:
+    """The partial totals below ``out`` merged per key: the compacted base plus every newer batch."""
+    names = [f.name for f in spark.createDataFrame([], schema).schema]
+    measures = [n for n in names if n not in keys]
+    newer = partials(spark, out, schema)
+    try:
+        upto = read_published(spark, f"{out}/{COMPACTED}", "upto").first().upto
+        base = read_published(spark, f"{out}/{COMPACTED}", "base").select(*names)
+        newer = newer.where(F.col("batch_id") > upto).select(*names).unionByName(base)
+    except (FileNotFoundError, AnalysisException):
+        newer = newer.select(*names)
+    return _merge(newer, keys, measures)
+
+
+def compact_partials(spark: SparkSession, out: str, schema: str, keys: list[str]) -> int | None:
+    """Fold every completed batch below ``out`` into one base table; returns the last batch folded.
+
+    Readers keep working during compaction: the base and the batch number it
+    covers are committed together, and until then readers use the previous
+    base.  Batch folders are left in place; readers skip the folded ones.
+    """
+    last = partials(spark, out, schema).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    base = merged_partials(spark, out, schema, keys)
+    upto = spark.createDataFrame([(int(last),)], "upto bigint")
+    publish({"base": base, "upto": upto}, f"{out}/{COMPACTED}")
+    return int(last)
 
 
 # --- order costs -----------------------------------------------------------------
@@ -99,15 +139,7 @@ def stream_order_cost(
 
 def current_orders(spark: SparkSession, orders: DataFrame, out: str) -> DataFrame:
     """The orders as they stand: the starting orders plus every line charged so far."""
-    merged = (
-        partials(spark, out, ORDER_PARTIAL)
-        .groupBy("order_id")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("n_unpriced").alias("n_unpriced"),
-            F.sum("line_sum").alias("line_sum"),
-        )
-    )
+    merged = merged_partials(spark, out, ORDER_PARTIAL, ["order_id"])
     return apply_line_totals(orders, merged).drop("n_lines")
 
 
@@ -136,11 +168,7 @@ def stream_client_spend(
 
 def current_client_spend(spark: SparkSession, out: str) -> DataFrame:
     """Per line client: lines, unpriced lines and spend so far."""
-    return partials(spark, out, SPEND_PARTIAL).groupBy("client_code").agg(
-        F.sum("n_lines").cast("bigint").alias("n_lines"),
-        F.sum("n_unpriced").cast("bigint").alias("n_unpriced"),
-        F.sum("spend").cast("decimal(20,2)").alias("spend"),
-    )
+    return merged_partials(spark, out, SPEND_PARTIAL, ["client_code"])
 
 
 # --- daily client orders ---------------------------------------------------------
@@ -170,10 +198,7 @@ def stream_daily_client_orders(
 
 def current_daily_client_orders(spark: SparkSession, out: str) -> DataFrame:
     """Per client and day: orders and stored totals so far."""
-    return partials(spark, out, DAILY_PARTIAL).groupBy("client_code", "day").agg(
-        F.sum("n_orders").cast("bigint").alias("n_orders"),
-        F.sum("total_cost").cast("decimal(20,2)").alias("total_cost"),
-    )
+    return merged_partials(spark, out, DAILY_PARTIAL, ["client_code", "day"])
 
 
 # --- result flags ----------------------------------------------------------------

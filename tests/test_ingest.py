@@ -52,3 +52,15 @@ def test_reload_replaces_in_full_and_repeats(spark, small_root, scratch_dir):
     twice = replace_table(services, scratch_dir, "services")
     assert again.count() == twice.count() == services.count()
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, services.collect()))
+
+
+def test_typed_scan_rejects_a_file_with_other_types(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    # A made-up orders file whose creation time is stored as text.
+    spark.createDataFrame([(1, "A", "2026-01-01 10:00:00")], "id bigint, client_code string, created_at string") \
+        .write.parquet(f"{scratch_dir}/lab_orders.parquet")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_table(spark, scratch_dir, "lab_orders").collect()

@@ -84,3 +84,23 @@ def test_quarantine_keeps_good_lines_flowing(spark, small_root, scratch_dir):
     assert differences(streams.read_quarantine(spark, work).collect(), faults.collect()) == ""
     faulty_lines = ingest.line_checks(lines, orders, clients, services).where(F.size("faults") > 0).count()
     assert streams.read_accepted(spark, work).count() + faulty_lines == lines.count()
+
+
+def test_compaction_keeps_totals_and_later_batches_add_on(spark, small_root, scratch_dir):
+    prices = read_table(spark, small_root, "price_list")
+    lines = read_table(spark, small_root, "order_lines")
+    _split_into_files(lines, f"{scratch_dir}/parts", 3)
+    landing, work, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/work", f"{scratch_dir}/ckpt"
+    _arrivals(spark, f"{scratch_dir}/parts", "order_lines", 0, 2, landing)
+    stream = streams.table_stream(spark, landing, "order_lines", max_files_per_trigger=1)
+    streams.stream_client_spend(stream, prices, work, ckpt).awaitTermination()
+    before = streams.current_client_spend(spark, work).collect()
+    assert streams.compact_partials(spark, work, streams.SPEND_PARTIAL, ["client_code"]) == 1
+    assert differences(streams.current_client_spend(spark, work).collect(), before) == ""
+    _arrivals(spark, f"{scratch_dir}/parts", "order_lines", 2, 3, landing)
+    stream = streams.table_stream(spark, landing, "order_lines", max_files_per_trigger=1)
+    streams.stream_client_spend(stream, prices, work, ckpt).awaitTermination()
+    want = pricing.price_lines(lines, prices).groupBy("client_code").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("cost").isNull()).alias("n_unpriced"),
+        F.sum("cost").cast("decimal(20,2)").alias("spend"))
+    assert differences(streams.current_client_spend(spark, work).collect(), want.collect()) == ""
