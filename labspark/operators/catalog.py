@@ -352,6 +352,15 @@ def _lines_with_order_time(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def route_test_counts(service_sets: DataFrame, test_sets: DataFrame, analyzers: DataFrame) -> DataFrame:
+    """Per (service, city, route): how many worklist rows one order line of that service brings."""
+    return (
+        service_routes(service_sets, test_sets, analyzers)
+        .groupBy("service_code", "city", "route")
+        .agg(F.count(F.lit(1)).alias("tests_per_line"))
+    )
+
+
 def city_daily_test_load(
     lines: DataFrame,
     orders: DataFrame,
@@ -362,26 +371,37 @@ def city_daily_test_load(
 ) -> DataFrame:
     """Planned tests per city, calendar day of the order and route.
 
-    Lines meet their order's time before they are expanded into tests, so
-    the shuffle on ``order_id`` moves lines, not tests.
+    Each line is joined to the routes its service has in the client's city
+    (a catalogue-sized table of tests per line and route), not expanded into
+    its tests, so the rows that reach the aggregate are lines times routes.
     """
-    timed = _lines_with_order_time(lines, orders)
+    timed = _lines_with_order_time(lines, orders).withColumn("day", F.to_date("created_at"))
     return (
-        expand_lines(timed, clients, service_routes(service_sets, test_sets, analyzers))
-        .groupBy("city", F.to_date("created_at").alias("day"), "route")
-        .agg(F.count(F.lit(1)).alias("n_tests"), F.count_distinct("order_id").alias("n_orders"))
+        expand_lines(timed, clients, route_test_counts(service_sets, test_sets, analyzers))
+        .groupBy("city", "day", "route")
+        .agg(
+            F.sum("tests_per_line").cast(T.LongType()).alias("n_tests"),
+            F.count_distinct("order_id").alias("n_orders"),
+        )
     )
 
 
 def test_volume_by_city_month(
     lines: DataFrame, orders: DataFrame, clients: DataFrame, service_sets: DataFrame, test_sets: DataFrame
 ) -> DataFrame:
-    """How many times each test is to be performed per city and calendar month of the order."""
+    """How many times each test is to be performed per city and calendar month of the order.
+
+    Lines are first counted per (client, service, month), so the expansion
+    through the catalogue runs on those counts rather than on every line.
+    """
     timed = _lines_with_order_time(lines, orders)
+    line_counts = timed.groupBy(
+        "client_code", "order_service", F.trunc(F.to_date("created_at"), "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n_lines"))
     return (
-        expand_lines(timed, clients, service_tests(service_sets, test_sets))
-        .groupBy("city", F.trunc(F.to_date("created_at"), "month").alias("month"), "test_key")
-        .agg(F.count(F.lit(1)).alias("n_tests"))
+        expand_lines(line_counts, clients, service_tests(service_sets, test_sets))
+        .groupBy("city", "month", "test_key")
+        .agg(F.sum("n_lines").cast(T.LongType()).alias("n_tests"))
     )
 
 

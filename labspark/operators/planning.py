@@ -17,8 +17,8 @@ volume over the last ``level_days`` days before ``as_of`` times the weekday
 profile (mean volume on each weekday over the last ``profile_days`` days,
 relative to the mean over all days in that window), for every day of the
 calendar month that starts at ``as_of``'s month.  Orders are placed in the
-city of their client; tests come from expanding each order's lines through
-the catalogue, as the worklist does.
+city of their client; tests are line counts per (client, service, day)
+times the number of tests one line of that service brings in that city.
 
 Every aggregate is per client, per (client, service), per (city, day) or per
 (city, weekday), so no group grows with the data faster than the catalogue
@@ -119,13 +119,21 @@ def daily_city_volume(
     order_counts = placed.join(cities, "client_code", "inner").groupBy("city", "day").agg(
         F.count(F.lit(1)).alias("n_orders")
     )
-    timed_lines = lines.select("order_id", "client_code", "order_service").join(
-        placed.select("order_id", "day"), "order_id", "inner"
+    line_counts = (
+        lines.select("order_id", "client_code", "order_service")
+        .join(placed.select("order_id", "day"), "order_id", "inner")
+        .groupBy("client_code", "order_service", "day")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+    )
+    tests_per_line = (
+        service_tests(service_sets, test_sets)
+        .groupBy("service_code", "city")
+        .agg(F.count(F.lit(1)).alias("tests_per_line"))
     )
     test_counts = (
-        expand_lines(timed_lines, clients, service_tests(service_sets, test_sets))
+        expand_lines(line_counts, clients, tests_per_line)
         .groupBy("city", "day")
-        .agg(F.count(F.lit(1)).alias("n_tests"))
+        .agg(F.sum(F.col("n_lines") * F.col("tests_per_line")).cast(T.LongType()).alias("n_tests"))
     )
     return order_counts.join(test_counts, ["city", "day"], "full").fillna(0, subset=["n_orders", "n_tests"])
 

@@ -189,7 +189,7 @@ def service_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def order_worklist(spark: SparkSession, root: str) -> DataFrame:
     lines, clients, bridge, test_sets = _tables(spark, root, "order_lines", "lab_clients", "service_sets", "test_sets")
-    return catalog.order_worklist(lines, clients, bridge, test_sets)
+    return catalog.order_worklist(spread(lines), clients, bridge, test_sets)
 
 
 def route_worklist(spark: SparkSession, root: str) -> DataFrame:
