@@ -18,7 +18,8 @@ from labspark.schema import MONEY
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0)
 
 
-def _naive(as_of: dt.datetime | str | None) -> dt.datetime:
+def naive_time(as_of: dt.datetime | str | None) -> dt.datetime:
+    """``as_of`` as a naive UTC wall-clock time; ``None`` means the default instant."""
     if as_of is None:
         return DEFAULT_AS_OF
     if isinstance(as_of, str):
@@ -34,17 +35,17 @@ def query_time(as_of: dt.datetime | str | None = None) -> Column:
     Passing ``as_of`` makes a run repeatable; the value is folded into the
     plan as a literal, the same for every row.
     """
-    return F.lit(_naive(as_of).isoformat(sep=" ")).cast(T.TimestampNTZType())
+    return F.lit(naive_time(as_of).isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def instant(as_of: dt.datetime | str | None = None) -> Column:
     """``as_of`` (read as UTC) as a time-zone-aware timestamp literal."""
-    return F.lit(_naive(as_of).replace(tzinfo=dt.timezone.utc))
+    return F.lit(naive_time(as_of).replace(tzinfo=dt.timezone.utc))
 
 
 def utc_date(as_of: dt.datetime | str | None = None) -> dt.date:
     """The UTC calendar date of ``as_of``."""
-    return _naive(as_of).date()
+    return naive_time(as_of).date()
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:

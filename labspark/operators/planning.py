@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labspark.functions.expressions import _naive
+from labspark.functions.expressions import naive_time
 from labspark.operators.catalog import expand_lines, service_tests
 from labspark.operators.pricing import price_lines
 
@@ -149,9 +149,9 @@ def daily_demand_forecast(
     profile_days: int = 112,
 ) -> DataFrame:
     """Forecast orders and tests per city for each day of the month that starts at ``as_of``'s month."""
-    start = _naive(as_of).date().replace(day=1)
+    start = naive_time(as_of).date().replace(day=1)
     end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
-    history_end = _naive(as_of).date()
+    history_end = naive_time(as_of).date()
     volume = daily_city_volume(orders, lines, clients, service_sets, test_sets).where(
         (F.col("day") < F.lit(history_end)) & (F.col("day") >= F.lit(history_end - dt.timedelta(days=profile_days)))
     )

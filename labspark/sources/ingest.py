@@ -201,3 +201,31 @@ FROM lab_orders"""
 
 ASSIGN_ORDER_IDS_SQL = """SELECT id AS old_id, row_number() OVER (ORDER BY created_at ASC NULLS LAST, id ASC) AS new_id
 FROM lab_orders"""
+
+
+def insert_rows(
+    batch: DataFrame,
+    table: str,
+    tables: Mapping[str, DataFrame],
+    out: str,
+    defaults: Mapping[str, F.Column] | None = None,
+) -> DataFrame:
+    """Append ``batch`` to ``table`` at ``out`` only when none of its rows breaks a declared constraint.
+
+    The batch may carry any subset of the table's columns in any order;
+    omitted columns get ``defaults`` (or NULL).  Keys are checked over the
+    rows in force (``tables[table]``) and the batch together, and references
+    against the other ``tables``.  Returns the batch rows that break a
+    constraint; when it is empty, the batch was appended.
+    """
+    from labspark.operators.quality import row_verdicts
+
+    typed = apply_defaults(batch, table, defaults or {})
+    combined = dict(tables)
+    current = tables.get(table)
+    marked = typed.withColumn("_new", F.lit(True))
+    combined[table] = marked if current is None else current.withColumn("_new", F.lit(False)).unionByName(marked)
+    rejected = row_verdicts(combined, table).where(F.col("_new") & F.col("_bad")).select(*typed.columns)
+    if rejected.isEmpty():
+        publish({table: typed}, out, mode="append")
+    return rejected

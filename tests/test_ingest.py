@@ -64,3 +64,23 @@ def test_typed_scan_rejects_a_file_with_other_types(spark, scratch_dir):
         .write.parquet(f"{scratch_dir}/lab_orders.parquet")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_table(spark, scratch_dir, "lab_orders").collect()
+
+
+def test_insert_checks_keys_over_stored_and_new_rows(spark, scratch_dir):
+    stored = table(spark, "cities", [{"name": "X", "laboratory": 1}])
+    tables = {"cities": stored}
+    clash = spark.createDataFrame([("X",)], "name string")
+    assert [r.name for r in ingest.insert_rows(clash, "cities", tables, scratch_dir).collect()] == ["X"]
+    fresh = spark.createDataFrame([(0, "Y")], "laboratory tinyint, name string")
+    assert ingest.insert_rows(fresh, "cities", tables, scratch_dir).count() == 0
+    rows = read_published(spark, scratch_dir, "cities").collect()
+    assert [(r.name, r.laboratory, r.date_from) for r in rows] == [("Y", 0, None)]
+
+
+def test_labels_survive_a_parquet_round_trip(spark, small_root, scratch_dir):
+    from labspark.operators.labels import CLIENT_REPORT_LABELS, label_columns
+    from labspark.plans import jobs
+
+    labelled = label_columns(jobs.monthly_client_orders(spark, small_root), CLIENT_REPORT_LABELS)
+    labelled.write.parquet(f"{scratch_dir}/report")
+    assert spark.read.parquet(f"{scratch_dir}/report").columns == list(CLIENT_REPORT_LABELS.values())
