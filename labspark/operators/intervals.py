@@ -89,7 +89,7 @@ def trimmed_reference_intervals(
             F.avg("v").alias("next_m"),
             F.stddev_pop("v").alias("next_s"),
         )
-        joined = state.join(nxt, "test_key", "left").withColumn(
+        joined = state.join(F.broadcast(nxt), "test_key", "left").withColumn(
             "next_conds", F.array_append("conds", F.struct(F.col("m").alias("m"), F.col("s").alias("s")))
         )
         moving = ~F.col("done") & (F.coalesce(F.col("next_n"), F.lit(0)) != F.col("n"))

@@ -305,7 +305,7 @@ def monthly_test_means(spark: SparkSession, root: str) -> DataFrame:
 
 def trimmed_reference_intervals(spark: SparkSession, root: str) -> DataFrame:
     (res,) = _tables(spark, root, "test_results")
-    return intervals.trimmed_reference_intervals(res)
+    return intervals.trimmed_reference_intervals(spread(res))
 
 
 # --- sketches ------------------------------------------------------------------
