@@ -266,3 +266,53 @@ def order_completeness(worklist: DataFrame, test_results: DataFrame) -> DataFram
         )
         .withColumn("complete", F.col("n_missing") == 0)
     )
+
+
+def service_turnaround(
+    worklist: DataFrame, orders: DataFrame, test_results: DataFrame, services: DataFrame
+) -> DataFrame:
+    """Per service: how long its ordered studies took, against the stated turnaround.
+
+    An (order, service) is complete when every test its lines plan has a
+    reported result; it completed at the latest report among those tests.
+    Turnaround is the time from the order's creation to completion, in
+    hours.  Per service: orders planned, orders complete, the share complete
+    within ``due_date`` days, and the approximate median and 90th percentile
+    of the turnaround.
+    """
+    planned = worklist.select("order_id", "service_code", "test_key").distinct()
+    reported = (
+        test_results.where(F.col("reported_at").isNotNull())
+        .groupBy("order_id", "test_key")
+        .agg(F.max("reported_at").alias("reported_at"))
+    )
+    per_order = (
+        planned.join(reported, ["order_id", "test_key"], "left")
+        .groupBy("order_id", "service_code")
+        .agg(
+            F.count(F.lit(1)).alias("n_planned"),
+            F.count("reported_at").alias("n_reported"),
+            F.max("reported_at").alias("completed_at"),
+        )
+        .join(orders.select(F.col("id").alias("order_id"), "created_at"), "order_id", "inner")
+    )
+    due = services.select(F.col("code").alias("service_code"), F.col("due_date").cast(T.IntegerType()).alias("due_days"))
+    complete = (F.col("n_reported") == F.col("n_planned")) & F.col("created_at").isNotNull()
+    hours = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("completed_at")) / F.lit(3_600_000_000.0)
+    timed = per_order.join(due, "service_code", "left").withColumn("hours", F.when(complete, hours))
+    on_time = F.col("hours") <= F.col("due_days") * F.lit(24.0)
+    return (
+        timed.groupBy("service_code", "due_days")
+        .agg(
+            F.count(F.lit(1)).alias("n_orders"),
+            F.count("hours").alias("n_complete"),
+            (F.count_if(on_time) / F.count("hours")).alias("on_time_share"),
+            F.percentile_approx("hours", [0.5, 0.9], 10_000).alias("_q"),
+        )
+        .select(
+            "service_code", "due_days", "n_orders", "n_complete",
+            F.when(F.col("n_complete") > 0, F.col("on_time_share")).alias("on_time_share"),
+            F.col("_q")[0].alias("median_hours"),
+            F.col("_q")[1].alias("p90_hours"),
+        )
+    )

@@ -506,3 +506,8 @@ def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 def order_completeness(spark: SparkSession, root: str) -> DataFrame:
     (res,) = _tables(spark, root, "test_results")
     return results.order_completeness(order_worklist(spark, root), res)
+
+
+def service_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    orders, res, services = _tables(spark, root, "lab_orders", "test_results", "services")
+    return results.service_turnaround(order_worklist(spark, root), orders, res, services)

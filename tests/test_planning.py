@@ -75,3 +75,31 @@ def test_completeness_counts_planned_and_reported_pairs(spark, small_root):
         row = got.loc[order_id]
         assert (row.n_planned, row.n_reported, row.n_missing, row.n_unplanned) == (
             len(p), len(p & r), len(p - r), len(r - p))
+
+
+def test_turnaround_matches_a_direct_computation(spark, small_root):
+    from labspark.operators import results
+
+    t = {n: read_table(spark, small_root, n) for n in (
+        "order_lines", "lab_clients", "service_sets", "test_sets", "lab_orders", "test_results", "services")}
+    worklist = catalog.order_worklist(t["order_lines"], t["lab_clients"], t["service_sets"], t["test_sets"])
+    got = results.service_turnaround(worklist, t["lab_orders"], t["test_results"], t["services"]).toPandas()
+    got = got.set_index("service_code")
+    plan = worklist.select("order_id", "service_code", "test_key").distinct().toPandas()
+    res = t["test_results"].toPandas().dropna(subset=["reported_at"]).groupby(["order_id", "test_key"]).reported_at.max()
+    orders = t["lab_orders"].toPandas().set_index("id").created_at
+    due = t["services"].toPandas().set_index("code").due_date
+    plan["reported_at"] = [res.get((o, k)) for o, k in zip(plan.order_id, plan.test_key)]
+    plan = plan[plan.order_id.isin(orders.index)]
+    for service, grp in plan.groupby("service_code"):
+        per_order = grp.groupby("order_id").agg(n=("test_key", "size"), r=("reported_at", "count"),
+                                                done=("reported_at", "max"))
+        created = orders.loc[per_order.index]
+        ok = (per_order.n == per_order.r) & created.notna().to_numpy()
+        hours = ((per_order.done - created) / pd.Timedelta(hours=1))[ok].to_numpy(dtype=float)
+        row = got.loc[service]
+        assert row.n_orders == len(per_order) and row.n_complete == len(hours)
+        if len(hours):
+            assert np.isclose(row.on_time_share, (hours <= due.get(service) * 24).mean())
+            below = (hours < row.median_hours).sum()
+            assert below <= 0.51 * len(hours) + 1e-9 and (hours <= row.median_hours).sum() >= 0.49 * len(hours)
