@@ -254,21 +254,39 @@ def domain_rules() -> list[tuple[str, str, str, Column]]:
 
 
 def domain_violations(tables: Tables) -> DataFrame:
-    """Per table, column, rule and distinct bad value (first 200 characters): rows holding it."""
-    frames = []
+    """Per table, column, rule and distinct bad value (first 200 characters): rows holding it.
+
+    All rules of a table are evaluated in one pass over it: each row yields
+    one slot per rule, holding the hit or NULL; the slots are exploded, the
+    NULLs dropped and the hits counted.
+    """
+    by_table: dict[str, list[tuple[str, str, Column]]] = {}
     for table, column, rule, predicate in domain_rules():
+        by_table.setdefault(table, []).append((column, rule, predicate))
+    frames = []
+    for table, rules in by_table.items():
         if table not in tables:
             continue
-        bad = F.substring(F.col(column).cast(T.StringType()), 1, BAD_VALUE_CHARS)
+        hits = F.array(
+            *[
+                F.when(
+                    F.coalesce(predicate, F.lit(False)),
+                    F.struct(
+                        F.lit(column).alias("column_name"),
+                        F.lit(rule).alias("rule"),
+                        F.substring(F.col(column).cast(T.StringType()), 1, BAD_VALUE_CHARS).alias("bad_value"),
+                    ),
+                )
+                for column, rule, predicate in rules
+            ]
+        )
         frames.append(
             tables[table]
-            .where(F.coalesce(predicate, F.lit(False)))
-            .groupBy(bad.alias("bad_value"))
+            .select(F.explode(hits).alias("h"))
+            .where(F.col("h").isNotNull())
+            .groupBy("h.column_name", "h.rule", "h.bad_value")
             .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
-                "bad_value", "n_rows",
-            )
+            .select(F.lit(table).alias("table_name"), "column_name", "rule", "bad_value", "n_rows")
         )
     return _union_all(frames, "domain_violations")
 
