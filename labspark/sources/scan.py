@@ -8,9 +8,10 @@ instead of turning values into NULLs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from labspark.schema import SCHEMAS
 
@@ -20,11 +21,19 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read ``table`` from ``root`` with its declared column names and types."""
+def read_table(spark: SparkSession, root: str, table: str, partitions: Sequence[str] = ()) -> DataFrame:
+    """Read ``table`` from ``root`` with its declared column names and types.
+
+    ``partitions`` names string partition columns of the stored layout (such
+    as ``order_month``); they are added to the declared columns so that
+    filters on them prune folders.
+    """
     if table not in SCHEMAS:
         raise KeyError(f"unknown table {table!r}; known: {sorted(SCHEMAS)}")
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(root, table))
+    schema = SCHEMAS[table]
+    for name in partitions:
+        schema = schema.add(name, T.StringType())
+    return spark.read.schema(schema).parquet(table_path(root, table))
 
 
 def read_tables(spark: SparkSession, root: str, tables: Iterable[str]) -> dict[str, DataFrame]:

@@ -148,3 +148,18 @@ def test_recent_window_is_strict_and_open_ended(spark):
     assert kept == [1, 3]
     ages = {r.id: r.age_days for r in reports.order_age_days(orders, AS_OF).collect()}
     assert ages == {1: 29, 2: 30, 3: -5, 4: None}
+
+
+def test_month_layout_prunes_and_keeps_the_report(spark, small_root, scratch_dir):
+    from labspark.sources import read_table
+    from labspark.sources.layout import write_by_month
+
+    orders = read_table(spark, small_root, "lab_orders")
+    clients = read_table(spark, small_root, "lab_clients")
+    write_by_month(orders, f"{scratch_dir}/lab_orders.parquet")
+    stored = read_table(spark, scratch_dir, "lab_orders", partitions=["order_month"])
+    assert stored.count() == orders.count()
+    report = reports.monthly_client_orders(stored, clients, AS_OF)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, reports.monthly_client_orders(orders, clients, AS_OF).collect()))
