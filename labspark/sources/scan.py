@@ -30,9 +30,7 @@ def read_table(spark: SparkSession, root: str, table: str, partitions: Sequence[
     """
     if table not in SCHEMAS:
         raise KeyError(f"unknown table {table!r}; known: {sorted(SCHEMAS)}")
-    schema = SCHEMAS[table]
-    for name in partitions:
-        schema = schema.add(name, T.StringType())
+    schema = T.StructType(list(SCHEMAS[table].fields) + [T.StructField(n, T.StringType()) for n in partitions])
     return spark.read.schema(schema).parquet(table_path(root, table))
 
 
