@@ -390,15 +390,16 @@ def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
 def write_next_orders(spark: SparkSession, root: str) -> DataFrame:
     """Cost all lines into the orders and publish the next orders snapshot; returns it read back."""
     out = shared_dir(spark, "orders")
-    sinks.publish({"lab_orders": increment_order_cost(spark, root)}, out)
-    return sinks.read_published(spark, out, "lab_orders", schema=SCHEMAS["lab_orders"])
+    version = sinks.publish({"lab_orders": increment_order_cost(spark, root)}, out)
+    return sinks.read_version(spark, out, version, "lab_orders", schema=SCHEMAS["lab_orders"])
 
 
 def _invoice(spark: SparkSession, root: str, unpaid_only: bool) -> DataFrame:
     clients, orders = _tables(spark, root, "lab_clients", "lab_orders")
     out = shared_dir(spark, "invoice")
-    billing.invoice_clients(clients, orders, unpaid_only=unpaid_only, out=out)
-    return sinks.read_published(spark, out, "lab_clients", schema=SCHEMAS["lab_clients"])
+    next_clients, next_orders = billing.invoice_clients(clients, orders, unpaid_only=unpaid_only)
+    version = sinks.publish({"lab_clients": next_clients, "lab_orders": next_orders}, out)
+    return sinks.read_version(spark, out, version, "lab_clients", schema=SCHEMAS["lab_clients"])
 
 
 def invoice_clients(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,14 @@ def versions_in_force(spark: SparkSession, root: str, table: str) -> list[str]:
     return [r.version for r in current.select("version").collect()]
 
 
+def read_version(
+    spark: SparkSession, root: str, version: str, table: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read ``table`` as written by one committed ``version`` (the value :func:`publish` returned)."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{version}/{table}")
+
+
 def read_published(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the committed state of ``table`` below ``root``.
 
@@ -97,8 +105,8 @@ def replace_table(df: DataFrame, root: str, table: str) -> DataFrame:
     table gives exactly ``df``'s rows, repeats included, and nothing of the
     earlier copy.  Running it again with the same input stores the same rows.
     """
-    publish({table: df}, root)
-    return read_published(df.sparkSession, root, table, schema=df.schema)
+    version = publish({table: df}, root)
+    return read_version(df.sparkSession, root, version, table, schema=df.schema)
 
 
 # Reference SQL (DuckDB): a reloaded table reads back exactly as its input.

@@ -84,3 +84,19 @@ def test_labels_survive_a_parquet_round_trip(spark, small_root, scratch_dir):
     labelled = label_columns(jobs.monthly_client_orders(spark, small_root), CLIENT_REPORT_LABELS)
     labelled.write.parquet(f"{scratch_dir}/report")
     assert spark.read.parquet(f"{scratch_dir}/report").columns == list(CLIENT_REPORT_LABELS.values())
+
+
+def test_failed_publish_leaves_the_previous_snapshot(spark, scratch_dir):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from labspark.sources import publish
+
+    good = spark.createDataFrame([(1,), (2,)], "x int")
+    publish({"a": good, "b": good}, scratch_dir)
+    # The second table fails while it is written (an overflowing cast under ANSI mode).
+    failing = spark.createDataFrame([(10**12,)], "x bigint").select(F.col("x").cast("int").alias("x"))
+    with pytest.raises(Exception):
+        publish({"a": spark.createDataFrame([(3,)], "x int"), "b": failing}, scratch_dir)
+    assert sorted(r.x for r in read_published(spark, scratch_dir, "a").collect()) == [1, 2]
+    assert sorted(r.x for r in read_published(spark, scratch_dir, "b").collect()) == [1, 2]
