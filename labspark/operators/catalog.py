@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labspark.functions import set_members as split_set
+from labspark.operators.lookups import bounded_broadcast
 from labspark.operators.pricing import unique_prices
 
 
@@ -182,7 +183,9 @@ def expand_lines(lines: DataFrame, clients: DataFrame, catalogue: DataFrame) ->
     cities = clients.select(F.col("code").alias("client_code"), F.col("citi").alias("city")).where(
         F.col("city").isNotNull()
     )
-    keyed = lines.join(cities, "client_code", "inner").withColumnRenamed("order_service", "service_code")
+    keyed = lines.join(bounded_broadcast(cities), "client_code", "inner").withColumnRenamed(
+        "order_service", "service_code"
+    )
     return keyed.join(catalogue, ["service_code", "city"], "inner")
 
 

@@ -1,0 +1,24 @@
+"""Size-checked broadcasts for the lookups that every order line passes through.
+
+Order lines meet two lookups: the price list (clients times services) and
+the client-to-city map.  Both grow with the business but stay far smaller
+than the lines.  Before a job uses one, it counts the lookup's rows, reading
+at most one row past the bound; under the bound the lookup is broadcast, so
+the lines are never shuffled for it, and over it the job keeps Spark's own
+plan (a shuffle join on the lookup key, with skewed keys split at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labspark.session import broadcast_max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    bound = max_rows if max_rows is not None else broadcast_max_rows(df.sparkSession)
+    if df.limit(bound + 1).count() <= bound:
+        return F.broadcast(df)
+    return df

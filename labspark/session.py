@@ -60,3 +60,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the session's shared folder."""
     return f"{checkpoint_root(spark)}/labspark/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Largest lookup (in rows) that the jobs broadcast to every task after checking its size.
+BROADCAST_MAX_ROWS_KEY = "labspark.broadcast.maxRows"
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_max_rows(spark: SparkSession) -> int:
+    """The row bound for size-checked broadcasts, from the session (``labspark.broadcast.maxRows``)."""
+    return int(spark.conf.get(BROADCAST_MAX_ROWS_KEY, str(BROADCAST_MAX_ROWS)))

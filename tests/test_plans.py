@@ -36,3 +36,20 @@ def test_report_reads_only_needed_columns(spark, small_root):
 def test_flags_do_not_shuffle_results(spark, small_root):
     plan = _plan(jobs.flag_results(spark, small_root))
     assert "BroadcastHashJoin" in plan
+
+
+def test_price_lookup_broadcasts_only_under_its_bound(spark, small_root):
+    from labspark.testing.compare import differences
+
+    broadcast = jobs.price_lines(spark, small_root)
+    assert "BroadcastHashJoin" in _plan(broadcast)
+    rows = broadcast.collect()
+    spark.conf.set("labspark.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = jobs.price_lines(spark, small_root)
+        assert "SortMergeJoin" in _plan(shuffled)
+        assert differences(shuffled.collect(), rows) == ""
+    finally:
+        spark.conf.unset("labspark.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
