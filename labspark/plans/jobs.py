@@ -3,8 +3,10 @@
 A dataset root holds one Parquet dataset per table (``<root>/<table>.parquet``).
 These functions read the tables with their declared types, call the
 operators with the documented default parameters, and return lazy
-DataFrames; nothing is collected.  Jobs whose purpose is to write (snapshots,
-stream outputs) write below a fresh folder under the session's
+DataFrames.  Table rows never reach the driver; only small values that steer
+a job do (a lookup's row count, per-table load verdicts, whether an
+iteration has converged).  Jobs whose purpose is to write (snapshots, stream
+outputs) write below a fresh folder under the session's
 ``spark.checkpoint.dir`` and return what they stored, read back.
 """
 
