@@ -347,31 +347,29 @@ def folded(values: pd.Series) -> pd.Series:
 def collated_key_collisions(tables: Tables, columns: Sequence[str] = COLLATED_COLUMNS) -> DataFrame:
     """Distinct values that become equal once case and accents are ignored.
 
-    Values are counted per distinct value first (a partial aggregate), so the
-    Python folding runs once per distinct value, not once per row.
+    Values are counted per distinct value first (a partial aggregate), and
+    the distinct values of all columns are folded together, so the Python
+    folding runs once per distinct value, in one stage, not once per row.
     """
-    frames = []
+    counted = []
     for qualified in columns:
         table, column = qualified.split(".")
         if table not in tables:
             continue
-        counted = (
+        counted.append(
             tables[table]
             .where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("value"))
             .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "n")
         )
-        frames.append(
-            counted.withColumn("folded", folded("value"))
-            .groupBy("folded")
-            .agg(F.array_sort(F.collect_list("value")).alias("variants"), F.sum("n").alias("n_rows"))
-            .where(F.size("variants") >= 2)
-            .select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "folded", "variants",
-                F.col("n_rows").cast(T.LongType()).alias("n_rows"),
-            )
-        )
-    return _union_all(frames, "collated_key_collisions")
+    return (
+        _union_all(counted, "collated_key_collisions")
+        .withColumn("folded", folded("value"))
+        .groupBy("table_name", "column_name", "folded")
+        .agg(F.array_sort(F.collect_list("value")).alias("variants"), F.sum("n").cast(T.LongType()).alias("n_rows"))
+        .where(F.size("variants") >= 2)
+    )
 
 
 def collate_keys(df: DataFrame, columns: Sequence[str], collation: str = "UNICODE_CI_AI") -> DataFrame:
