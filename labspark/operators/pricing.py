@@ -2,8 +2,8 @@
 
 A line is priced by its *own* client and service (the line's client may differ
 from the order's).  Costing adds the prices of an order's new lines to its
-stored cost; one unpriced line makes the order's cost NULL, exactly as the
-source's per-row trigger does when its price lookup finds nothing.
+stored cost; one unpriced line makes the order's cost NULL, because a
+missing price adds NULL to the total and nothing resets it.
 
 Plan shape: the price list is de-duplicated with a partial aggregate and
 joined to the lines on ``(client_code, service)``.  Its row count is checked

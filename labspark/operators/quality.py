@@ -1,6 +1,6 @@
 """Declared constraints as bulk data-quality jobs.
 
-Parquet tables enforce none of the source's constraints, so each is a job
+Parquet tables enforce none of the declared constraints, so each is a job
 here, driven by the specs in :mod:`labspark.schema`:
 
 * NOT NULL columns (and list elements),

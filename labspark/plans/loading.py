@@ -1,6 +1,6 @@
 """Loading the catalogue, network and billing tables: validate, then publish the clean ones.
 
-As in the source database, one bad row rejects its whole table: a table is
+One bad row rejects its whole table, as a database enforcing these constraints would: a table is
 published (replacing its earlier copy) only when no row of it appears in
 any violation of the declared constraints, and a rejected table is not
 written, so its previous copy stays in force.  Values are never trimmed,

@@ -1,9 +1,9 @@
 """Ingesting order batches: defaults, consecutive ids, line checks and appends.
 
-An incoming batch may omit columns; omitted columns get the source's column
+An incoming batch may omit columns; omitted columns get the declared column
 defaults (cost 0.00, status 0, creation time = the batch's ``as_of``), while
 an explicit NULL stays NULL.  New orders get consecutive ids without gaps,
-as the source's auto-increment gives them.  A batch is appended only when
+as an auto-increment key would.  A batch is appended only when
 none of its lines is faulty, and then headers and lines are committed
 together with the headers already costed.
 """
