@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labspark.functions import query_time
 from labspark.functions.expressions import naive_time
 from labspark.operators.catalog import expand_lines, service_tests
 from labspark.operators.pricing import price_lines
@@ -107,13 +108,28 @@ def client_segments(lines: DataFrame, price_list: DataFrame, clients: DataFrame)
 
 
 def daily_city_volume(
-    orders: DataFrame, lines: DataFrame, clients: DataFrame, service_sets: DataFrame, test_sets: DataFrame
+    orders: DataFrame,
+    lines: DataFrame,
+    clients: DataFrame,
+    service_sets: DataFrame,
+    test_sets: DataFrame,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
-    """Per city of the ordering client and calendar day: orders placed and tests they bring."""
+    """Per city of the ordering client and calendar day: orders placed and tests they bring.
+
+    ``start`` (inclusive) and ``end`` (exclusive) limit the days; they filter
+    the bare creation time, so the window reaches the Parquet scan.
+    """
     cities = clients.select(F.col("code").alias("client_code"), F.col("citi").alias("city")).where(
         F.col("city").isNotNull()
     )
-    placed = orders.where(F.col("created_at").isNotNull()).select(
+    in_window = F.col("created_at").isNotNull()
+    if start is not None:
+        in_window &= F.col("created_at") >= query_time(dt.datetime.combine(start, dt.time()))
+    if end is not None:
+        in_window &= F.col("created_at") < query_time(dt.datetime.combine(end, dt.time()))
+    placed = orders.where(in_window).select(
         F.col("id").alias("order_id"), "client_code", F.to_date("created_at").alias("day")
     )
     order_counts = placed.join(cities, "client_code", "inner").groupBy("city", "day").agg(
@@ -152,8 +168,9 @@ def daily_demand_forecast(
     start = naive_time(as_of).date().replace(day=1)
     end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
     history_end = naive_time(as_of).date()
-    volume = daily_city_volume(orders, lines, clients, service_sets, test_sets).where(
-        (F.col("day") < F.lit(history_end)) & (F.col("day") >= F.lit(history_end - dt.timedelta(days=profile_days)))
+    volume = daily_city_volume(
+        orders, lines, clients, service_sets, test_sets,
+        start=history_end - dt.timedelta(days=profile_days), end=history_end,
     )
     # Days without any order count as zero: average over calendar days, not over active days.
     recent = volume.where(F.col("day") >= F.lit(history_end - dt.timedelta(days=level_days)))
