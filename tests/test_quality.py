@@ -64,3 +64,16 @@ def test_catalogue_load_publishes_only_clean_tables(spark, small_root, scratch_d
     assert "cities" in accepted
     for name in accepted:
         assert read_published(spark, scratch_dir, name).count() == read_table(spark, small_root, name).count()
+
+
+def test_keys_compare_exactly_unless_collated(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up city names that differ only in case.
+    left = spark.createDataFrame([("Тверь",)], "city string")
+    right = spark.createDataFrame([("тверь",)], "city string")
+    assert left.join(right, "city").count() == 0
+    folded_left = quality.collate_keys(left, ["city"])
+    folded_right = quality.collate_keys(right, ["city"])
+    assert folded_left.join(folded_right, folded_left["city"] == folded_right["city"]).count() == 1
+    assert folded_left.select(F.col("city").cast("string")).first()[0] == "Тверь"
