@@ -415,9 +415,10 @@ def row_verdicts(tables: Tables, table: str) -> DataFrame:
 
     Scalar keys are checked by joining the rows to their repeated key values
     and to the parent keys.  Checks on list elements explode the elements
-    with a row id and join them the same way; the id is fixed by a
-    checkpoint first, and only the fixed-size catalogue tables have list
-    columns.
+    with a row key and join them the same way.  The row key is two
+    independent hashes of the whole row (96 bits), so it is the same however
+    often the table is read; identical rows share it, which is harmless
+    because identical rows break exactly the same constraints.
     """
     df = tables[table]
     checks = [_row_not_null(table), _row_domains(table)]
@@ -431,7 +432,8 @@ def row_verdicts(tables: Tables, table: str) -> DataFrame:
     element_fks = [k for k in fks if _is_list_spec([k.child_column])]
 
     if element_keys or element_fks:
-        df = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+        row = [F.col(c) for c in df.columns]
+        df = df.withColumn("_rid", F.struct(F.xxhash64(*row).alias("a"), F.hash(*row).alias("b")))
         hits = []
         for columns, is_primary in element_keys:
             n = len(columns)
