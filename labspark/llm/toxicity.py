@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labspark.llm import tables
-from labspark.llm.words import letters_and_digits, owners, pieces, split_words
+from labspark.llm.words import letters_and_digits, owners, pieces, split_words, unfolded
 
 TERMS = 1 << 18
 STEMS = (4, 5)
@@ -48,11 +48,8 @@ def text_terms(texts: pa.Array, rows: np.ndarray | None = None) -> tuple[np.ndar
         flat = rows[flat]
         word = np.repeat(np.arange(len(size)), size)[flat >= 0]
         flat, size = flat[flat >= 0], np.bincount(word, minlength=len(size))
-    first = np.cumsum(size) - size
-    count = size[words.codes]
-    text = np.repeat(owners(words.offsets), count)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[words.codes], count)
-    pairs = np.unique(text * TERMS + flat[place])
+    text = np.repeat(owners(words.offsets), size[words.codes])
+    pairs = np.unique(text * TERMS + flat[unfolded(words.codes, size)])
     return pairs // TERMS, pairs % TERMS
 
 

@@ -54,3 +54,9 @@ def letters_and_digits(texts: pa.Array) -> pa.Array:
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each word, the index of its text."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def unfolded(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where to find the items of each word in turn, if word ``c`` has ``sizes[c]`` items in one flat array."""
+    first, count = np.cumsum(sizes) - sizes, sizes[codes]
+    return np.arange(int(count.sum())) + np.repeat(first[codes] - (np.cumsum(count) - count), count)
