@@ -64,16 +64,20 @@ class Subwords:
             self.cache[word] = found
         return found
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and where each text begins and ends in it."""
+    def encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, how many each word has, and where each text begins and ends among the words."""
         if len(self.cache) > CACHED:
             self.cache.clear()
         words = split_words(texts)
         own = [self.word(w) for w in words.distinct.to_pylist()]
         sizes = np.array([len(ids) // 2 for ids in own], np.int64)
         flat = np.frombuffer(b"".join(own), np.uint16)
-        before = np.concatenate([[0], np.cumsum(sizes[words.codes])]) if len(own) else np.zeros(1, np.int64)
-        return flat[unfolded(words.codes, sizes)], before[words.offsets]
+        return flat[unfolded(words.codes, sizes)], sizes[words.codes], words.offsets
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text begins and ends in it."""
+        ids, sizes, offsets = self.encode_words(texts)
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[offsets]
 
 
 def default_vocabulary() -> str:
