@@ -41,20 +41,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def shingles(texts: pa.Array, width: int = 5) -> Bags:
-    """Runs of ``width`` lower-cased words as 64-bit hashes; a shorter text is one shingle, one without words none."""
+    """Runs of ``width`` lower-cased words as 48-bit hashes; a shorter text is one shingle, one without words none."""
     words = split_words(letters_and_digits(texts))
     numbers = np.array([xxhash.xxh64_intdigest(w) for w in words.distinct.to_pylist()], np.uint64)
     word, text, starts, ends = numbers[words.codes], owners(words.offsets), words.offsets[:-1], words.offsets[1:]
-    at = np.arange(len(word))
-    at = at[at <= np.maximum(starts, ends - width)[text]]
-    text, hashed = text[at], np.zeros(len(at), np.uint64)
-    for step in range(width):
-        inside = at + step < ends[text]
-        hashed = mixed(hashed + GOLDEN + np.where(inside, word[np.minimum(at + step, len(word) - 1)], 0).astype(np.uint64))
-    order = np.lexsort((hashed, text))
-    text, hashed = text[order], hashed[order]
-    new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (hashed[1:] != hashed[:-1])])[: len(text)])
-    return Bags(text[new], hashed[new], np.diff(np.append(new, len(text))))
+    hashed = np.zeros(len(word), np.uint64)
+    for step in range(width):  # a polynomial in the words from here on; those of the next text count as 0
+        hashed *= MIX_1
+        hashed[: len(word) - step] += word[step:]
+    last = np.maximum(starts, ends - width)
+    for row in np.flatnonzero((ends - starts < width) & (ends > starts)):
+        hashed[starts[row]] = xxhash.xxh64_intdigest(word[starts[row] : ends[row]].tobytes())
+    whole = np.arange(len(word)) <= last[text]
+    # Sorting one number is many times faster than two: the text's index above 48 bits of the shingle's hash.
+    keys, count = np.unique((text[whole].astype(np.uint64) << np.uint64(48)) | (mixed(hashed[whole]) >> np.uint64(16)), return_counts=True)
+    return Bags((keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), count)
 
 
 def signatures(bags: Bags, texts: int, slots: int) -> np.ndarray:
@@ -136,13 +137,16 @@ def signed(documents: DataFrame, columns: Sequence[str], bands: int, rows: int)
                     for a, b in zip(cuts, cuts[1:], strict=False)
                 ]
                 lists = pa.ListArray.from_arrays(np.arange(0, n * bands + 1, bands, dtype=np.int32), keys.view(np.int64).ravel())
+                short = mixed(slots.reshape(n, -1)).astype(np.uint16)
+                sketches = pa.array([row.tobytes() for row in short], pa.binary())
+                total = pa.array(np.bincount(bags.text, bags.count, n).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("document"), piece.column("text"), pa.array(digests, pa.binary()), lists],
-                    ["document", "text", "bag", "bands"],
+                    [piece.column("document"), piece.column("text"), pa.array(digests, pa.binary()), lists, sketches, total],
+                    ["document", "text", "bag", "bands", "sketch", "total"],
                 )
 
     kind = kept.schema["document"].dataType.simpleString()
-    found = kept.mapInArrow(sign, f"document {kind}, text string, bag binary, bands array<bigint>")
+    found = kept.mapInArrow(sign, f"document {kind}, text string, bag binary, bands array<bigint>, sketch binary, total long")
     return tables.stored(found.withColumn("row", F.monotonically_increasing_id()), "signed")
 
 
@@ -188,15 +192,24 @@ def near_duplicates(
     are merged, and only groups that still span several classes are taken up
     again, with eight times as many members each time until all have been compared.
     Large groups of copies merge at once, so their pairs are never all listed.
+    Pairs whose sizes differ too much are left out, and so are those of which
+    fewer than half of the slots agree, seven standard deviations below what
+    the threshold gives; the others are compared shingle by shingle.
     """
     signs = signed(documents, columns, bands, rows)
-    bags = signs.where("bag is not null").groupBy("bag").agg(F.min(F.struct("row", "bands")).alias("own"))
-    bags = tables.stored(bags.select("bag", "own.row", "own.bands"), "bags")
+    bags = signs.where("bag is not null").groupBy("bag").agg(F.min(F.struct("row", "bands", "sketch", "total")).alias("own"))
+    bags = tables.stored(bags.select("bag", "own.*"), "bags")
     members = bags.select("row", F.explode("bands").alias("band"))
     groups = members.groupBy("band").agg(F.min("row").alias("hub"), F.count("*").alias("size")).where("size > 1")
     members = tables.stored(members.join(groups, "band"), "candidates")
     texts = tables.stored(signs.select("row", "text").join(members.select("row").distinct(), "row", "left_semi"), "texts")
 
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16) for c in ("left", "right"))
+            agree = (left == right).reshape(batch.num_rows, -1).mean(1) if batch.num_rows else np.zeros(0)
+            yield batch.select(["a", "b"]).filter(pa.array(agree >= least - 0.3))
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
@@ -215,8 +228,13 @@ def near_duplicates(
             pairs = named.join(centres, "band").where("name != at").select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b"))
         else:
             pairs = named.where("row != hub").select(F.col("hub").alias("a"), F.col("row").alias("b"))
+        for side in "ab":
+            pairs = pairs.distinct().join(bags.select(F.col("row").alias(side), F.struct("sketch", "total").alias(f"own_{side}")), side)
+        pairs = pairs.where(F.least("own_a.total", "own_b.total") >= least * F.greatest("own_a.total", "own_b.total"))
+        pairs = pairs.select("a", "b", F.col("own_a.sketch").alias("left"), F.col("own_b.sketch").alias("right"))
+        pairs = tables.stored(pairs.mapInArrow(promising, "a bigint, b bigint"), "pairs")
         other = texts.select(F.col("row").alias("b"), F.col("text").alias("other"))
-        compared = pairs.distinct().join(texts.withColumnRenamed("row", "a"), "a").join(other, "b")
+        compared = pairs.join(texts.withColumnRenamed("row", "a"), "a").join(other, "b")
         new = tables.stored(compared.select("a", "b", "text", "other").mapInArrow(similar, "a bigint, b bigint"), "links")
         links = new if links is None else links.union(new)
         linked = components(links)

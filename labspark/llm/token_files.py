@@ -1,11 +1,12 @@
 """Token ids of a corpus in compressed files that are decoded in parallel.
 
-Ids are entropy-coded with a range asymmetric numeral system.  All files share
-one static frequency table.  A block holds whole documents and is coded on
-its own, on many interleaved states that numpy advances together.  Each
-block's row has a checkpoint, the number of ids before it in its part of the
-corpus, and a checksum, so that any block can be read and verified alone.
-Blocks are rows of Parquet files, which any store that Spark writes to can hold.
+Ids are entropy-coded with a range asymmetric numeral system.  A block
+holds whole documents and is coded on its own, on many interleaved states that
+numpy advances together; a few blocks share one static frequency table, so that
+a text is tokenized only once.  Each row of blocks has a checkpoint, the number
+of ids before it in its part of the corpus, and each block a checksum, so rows
+are read in parallel and verified alone.  They are rows of Parquet files, which
+any store that Spark writes to can hold.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ END = 1
 PRECISION = 20
 LANES = 2048
 BLOCK_IDS = 1 << 18
+TOGETHER = 16  # blocks that share a frequency table
 LOWEST = np.uint64(1 << 31)
 
 
@@ -85,69 +87,52 @@ def ended_ids(vocabulary: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return np.insert(ids, cuts[1:], END), cuts + np.arange(len(cuts))
 
 
-def count_ids(documents: DataFrame, vocabulary: str) -> np.ndarray:
-    """How often each id occurs in all documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
-        for batch in batches:
-            for piece in pieces(batch):
-                total += np.bincount(ended_ids(vocabulary, piece.column("text"))[0], minlength=1 << 16)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["id", "uses"])
-
-    counts = np.zeros(1 << 16, np.int64)
-    for row in documents.select("text").mapInArrow(count, "id int, uses long").groupBy("id").agg(F.sum("uses")).collect():
-        counts[row[0]] = row[1]
-    return counts
+KINDS = (
+    "part int, ids_before long, shares binary, "
+    "blocks array<struct<doc_ids:array<bigint>,sizes:array<bigint>,checksum:bigint,coded:binary>>"
+)
 
 
 def write_token_files(documents: DataFrame, path: str, vocabulary: str) -> None:
-    """Write the ids of all documents below ``path``, in order of ``doc_id``.
+    """Write the ids of all documents to the new folder ``path``, in order of ``doc_id``.
 
     ``documents`` has ``doc_id`` and ``text``; a null text is an empty one, and
     each document ends with the end id.  Documents with equal ids follow each
     other; a null id comes first.  An empty table gives files without rows.
     """
-    spark = documents.sparkSession
-    counts = count_ids(documents, vocabulary)
-    table = frequency_table(counts)
-    shares = [(i, int(table.share[i])) for i in np.flatnonzero(table.share).tolist()]
-    spark.createDataFrame(shares, "id int, share long").coalesce(1).write.parquet(f"{path}/shares")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, written = TaskContext.get().partitionId(), 0
+        part, written, waiting = TaskContext.get().partitionId(), 0, []
+
+        def row() -> pa.RecordBatch:
+            table = frequency_table(sum(np.bincount(ids, minlength=1 << 16) for ids, _, _ in waiting))
+            blocks = [
+                {"doc_ids": own, "sizes": sizes, "checksum": zlib.crc32(ids.tobytes()), "coded": compress(ids, table)}
+                for ids, own, sizes in waiting
+            ]
+            shares = zlib.compress(table.share.astype(np.uint32).tobytes(), 1)
+            before = written - sum(len(ids) for ids, _, _ in waiting)
+            return pa.RecordBatch.from_pylist([{"part": part, "ids_before": before, "shares": shares, "blocks": blocks}], schema=kinds)
+
         for batch in batches:
             for piece in pieces(batch):
                 ids, cuts = ended_ids(vocabulary, piece.column("text"))
                 at = 0
                 while at < piece.num_rows:
                     end = max(at + 1, int(np.searchsorted(cuts, cuts[at] + BLOCK_IDS, side="right")) - 1)
-                    own = ids[cuts[at] : cuts[end]]
-                    row = {
-                        "part": part,
-                        "ids_before": written,
-                        "doc_ids": piece.column("doc_id")[at:end].to_pylist(),
-                        "sizes": np.diff(cuts[at : end + 1]).tolist(),
-                        "checksum": zlib.crc32(own.tobytes()),
-                        "coded": compress(own, table),
-                    }
-                    yield pa.RecordBatch.from_pylist([row], schema=block)
+                    own = ids[cuts[at] : cuts[end]].copy()
+                    waiting.append((own, piece.column("doc_id")[at:end].to_pylist(), np.diff(cuts[at : end + 1]).tolist()))
                     written, at = written + len(own), end
-
-    block = pa.schema(
-        {
-            "part": pa.int32(),
-            "ids_before": pa.int64(),
-            "doc_ids": pa.list_(pa.int64()),
-            "sizes": pa.list_(pa.int64()),
-            "checksum": pa.int64(),
-            "coded": pa.binary(),
-        }
-    )
+                    if len(waiting) == TOGETHER:
+                        yield row()
+                        waiting.clear()
+        if waiting:
+            yield row()
+
+    block = {"doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64()), "checksum": pa.int64(), "coded": pa.binary()}
+    kinds = pa.schema({"part": pa.int32(), "ids_before": pa.int64(), "shares": pa.binary(), "blocks": pa.list_(pa.struct(block))})
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    kinds = "part int, ids_before long, doc_ids array<long>, sizes array<long>, checksum long, coded binary"
-    ordered.mapInArrow(encode, kinds).write.option("compression", "none").parquet(f"{path}/blocks")
+    ordered.mapInArrow(encode, KINDS).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -157,33 +142,32 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before it) and ``ids``, 32-bit little-endian integers.  A block whose
     checksum differs fails the job.
     """
-    shares = spark.read.parquet(f"{path}/shares").collect()  # a row for each id of the vocabulary at most
-    share = np.zeros(1 << 16, np.int64)
-    for i, s in shares:
-        share[i] = s
-    table = Table(share.astype(np.uint64), (np.cumsum(share) - share).astype(np.uint64))
-    blocks = spark.read.parquet(f"{path}/blocks")
-    sizes = blocks.groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("size"))
+    rows = spark.read.schema(KINDS).parquet(path)
+    own = F.flatten("blocks.sizes")
+    sizes = rows.groupBy("part").agg(F.sum(F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a + b)).alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("part_start"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_at = np.repeat(np.arange(1 << 16, dtype=np.uint16), share)
         for batch in batches:
             for row in range(batch.num_rows):
-                start, doc_ids, counts, checksum, coded = (column[row] for column in batch.columns)
-                cuts = np.concatenate([[0], np.cumsum(counts.as_py())])
-                ids = expand(coded.as_py(), int(cuts[-1]), table, ids_at)
-                if zlib.crc32(ids.tobytes()) != checksum.as_py():
-                    raise ValueError(f"damaged block at id {start}")
-                wide = ids.astype("<u4").tobytes()
-                own = [wide[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids.values, pa.array(start.as_py() + cuts[:-1]), pa.array(own, pa.binary())], ["doc_id", "start", "ids"]
-                )
-
-    placed = blocks.join(F.broadcast(starts), "part")  # a row for each written part
-    placed = placed.select((F.col("part_start") + F.col("ids_before")).alias("start"), "doc_ids", "sizes", "checksum", "coded")
+                start, shares, blocks = (column[row].as_py() for column in batch.columns)
+                share = np.frombuffer(zlib.decompress(shares), np.uint32).astype(np.int64)
+                table = Table(share.astype(np.uint64), (np.cumsum(share) - share).astype(np.uint64))
+                ids_at = np.repeat(np.arange(1 << 16, dtype=np.uint16), share)
+                for block in blocks:
+                    cuts = np.concatenate([[0], np.cumsum(block["sizes"])])
+                    ids = expand(block["coded"], int(cuts[-1]), table, ids_at)
+                    if zlib.crc32(ids.tobytes()) != block["checksum"]:
+                        raise ValueError(f"damaged block at id {start}")
+                    wide = ids.astype("<u4").tobytes()
+                    own = pa.array([wide[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
+                    doc_ids = pa.array(block["doc_ids"], pa.int64())
+                    yield pa.RecordBatch.from_arrays([doc_ids, pa.array(start + cuts[:-1]), own], ["doc_id", "start", "ids"])
+                    start += int(cuts[-1])
+
+    placed = rows.join(F.broadcast(starts), "part")  # a row for each written part
+    placed = placed.select((F.col("part_start") + F.col("ids_before")).alias("start"), "shares", "blocks")
     return placed.mapInArrow(decode, "doc_id long, start long, ids binary")
 
 

@@ -27,9 +27,9 @@ class Words(NamedTuple):
 
 
 def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices of about ``limit`` bytes of text; a longer text is a slice of its own."""
+    """``batch`` in slices of about ``limit`` bytes, 512 at least for each text; a longer text is a slice of its own."""
     size = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64)
-    group = np.cumsum(size) // limit
+    group = np.cumsum(np.maximum(size, 512)) // limit
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(size)] if len(size) else [0]
     for start, end in zip(cuts, cuts[1:], strict=False):
         yield batch.slice(start, end - start)
