@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labspark.functions import set_members as split_set
-from labspark.operators.lookups import bounded_broadcast
 from labspark.operators.pricing import unique_prices
 
 
@@ -135,14 +134,18 @@ def service_catalog(
     )
 
 
-def service_tests(service_sets: DataFrame, test_sets: DataFrame) -> DataFrame:
-    """For each (service, city): every set it means there and each distinct member test."""
-    bridge = service_sets.select(
+def sold_sets(service_sets: DataFrame) -> DataFrame:
+    """The sets that each service means in each city."""
+    return service_sets.select(
         F.col("sold_service_code").alias("service_code"),
         F.col("citi").alias("city"),
         F.col("test_set_keycode").alias("set_key"),
     )
-    return bridge.join(set_members(test_sets).drop("set_name"), "set_key", "inner").select(
+
+
+def service_tests(service_sets: DataFrame, test_sets: DataFrame) -> DataFrame:
+    """For each (service, city): every set it means there and each distinct member test."""
+    return sold_sets(service_sets).join(set_members(test_sets).drop("set_name"), "set_key", "inner").select(
         "service_code", "city", "set_key", "test_key"
     )
 
@@ -183,7 +186,7 @@ def expand_lines(lines: DataFrame, clients: DataFrame, catalogue: DataFrame) ->
     cities = clients.select(F.col("code").alias("client_code"), F.col("citi").alias("city")).where(
         F.col("city").isNotNull()
     )
-    keyed = lines.join(bounded_broadcast(cities), "client_code", "inner").withColumnRenamed(
+    keyed = lines.join(cities, "client_code", "inner").withColumnRenamed(
         "order_service", "service_code"
     )
     return keyed.join(catalogue, ["service_code", "city"], "inner")
@@ -193,9 +196,13 @@ WORKLIST_COLUMNS = ("order_id", "client_code", "city", "service_code", "set_key"
 
 
 def order_worklist(lines: DataFrame, clients: DataFrame, service_sets: DataFrame, test_sets: DataFrame) -> DataFrame:
-    """Every order line expanded into the tests of the set its service means in the client's city."""
-    return expand_lines(lines.select("order_id", "client_code", "order_service"), clients,
-                        service_tests(service_sets, test_sets)).select(*WORKLIST_COLUMNS)
+    """Every order line expanded into the tests of the set its service means in the client's city.
+
+    The lines meet one stored catalogue table after another, whose sizes Spark
+    knows, so it broadcasts them and the lines stay where they are.
+    """
+    sets = expand_lines(lines.select("order_id", "client_code", "order_service"), clients, sold_sets(service_sets))
+    return sets.join(set_members(test_sets).drop("set_name"), "set_key", "inner").select(*WORKLIST_COLUMNS)
 
 
 def route_worklist(

@@ -32,10 +32,12 @@ _COND = T.StructType([T.StructField("m", T.DoubleType()), T.StructField("s", T.D
 
 
 def _stats() -> list[F.Column]:
+    """Count, mean and spread; equal values have exactly their value as the mean and no spread."""
+    equal = F.min("v") == F.max("v")
     return [
         F.count(F.lit(1)).alias("n"),
-        F.avg("v").alias("m"),
-        F.stddev_pop("v").alias("s"),
+        F.when(equal, F.min("v")).otherwise(F.avg("v")).alias("m"),
+        F.when(equal, F.lit(0.0)).otherwise(F.stddev_pop("v")).alias("s"),
     ]
 
 
@@ -84,11 +86,7 @@ def trimmed_reference_intervals(
         kept = values.join(F.broadcast(active), "test_key", "inner").where(
             F.forall("next_conds", lambda c: F.abs(F.col("v") - c["m"]) <= F.lit(CUTOFF_SD) * c["s"])
         )
-        nxt = kept.groupBy("test_key").agg(
-            F.count(F.lit(1)).alias("next_n"),
-            F.avg("v").alias("next_m"),
-            F.stddev_pop("v").alias("next_s"),
-        )
+        nxt = kept.groupBy("test_key").agg(*_stats()).toDF("test_key", "next_n", "next_m", "next_s")
         joined = state.join(F.broadcast(nxt), "test_key", "left").withColumn(
             "next_conds", F.array_append("conds", F.struct(F.col("m").alias("m"), F.col("s").alias("s")))
         )

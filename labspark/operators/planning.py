@@ -164,8 +164,11 @@ def daily_demand_forecast(
     level_days: int = 56,
     profile_days: int = 112,
 ) -> DataFrame:
-    """Forecast orders and tests per city for each day of the month that starts at ``as_of``'s month."""
-    start = naive_time(as_of).date().replace(day=1)
+    """Forecast orders and tests per city for each day of the first month that begins at or after ``as_of``."""
+    moment = naive_time(as_of)
+    start = moment.date().replace(day=1)
+    if moment > dt.datetime.combine(start, dt.time()):
+        start = (start + dt.timedelta(days=31)).replace(day=1)
     end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
     history_end = naive_time(as_of).date()
     volume = daily_city_volume(

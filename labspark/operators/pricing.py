@@ -6,9 +6,8 @@ stored cost; one unpriced line makes the order's cost NULL, because a
 missing price adds NULL to the total and nothing resets it.
 
 Plan shape: the price list is de-duplicated with a partial aggregate and
-joined to the lines on ``(client_code, service)``.  Its row count is checked
-first: under the bound it is broadcast, so the lines never move for it;
-beyond it Spark plans a sort-merge join and AQE splits skewed keys.  The
+joined to the lines on ``(client_code, service)``.  Spark broadcasts it when
+its size allows that, also at run time, and otherwise splits skewed keys.  The
 per-order totals come from one
 aggregate whose hash partitioning on ``order_id`` is reused by the join back
 to the orders, so the orders table is the only other side that moves.
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labspark.functions import adjust_money, instant, utc_date
-from labspark.operators.lookups import bounded_broadcast
 from labspark.schema import MONEY
 
 EXACT_COST = T.DecimalType(22, 2)
@@ -49,7 +47,7 @@ def price_lines(lines: DataFrame, price_list: DataFrame) -> DataFrame:
         .dropDuplicates(["client_code", "service_code"])
         .withColumnRenamed("service_code", "order_service")
     )
-    return lines.join(bounded_broadcast(prices), ["client_code", "order_service"], "left").select(
+    return lines.join(prices, ["client_code", "order_service"], "left").select(
         *lines.columns, "cost"
     )
 

@@ -8,7 +8,7 @@ merged from many tasks instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,16 +50,16 @@ def frequent_services(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counting per code is a partial aggregate over a small key space (the
     service codes), so every task emits one counter per code it saw; the
-    counts are exact, which is within any error bound.  The total is a
-    scalar subquery, so no row set is joined to it.
+    counts are exact, which is within any error bound.  Their sum, over one
+    row for each code, is the total, so the lines are read once.
     """
-    coded = lines.where(F.col("order_service").isNotNull())
-    total = coded.agg(F.count(F.lit(1))).scalar()
-    return (
-        coded.groupBy("order_service")
+    counts = (
+        lines.where(F.col("order_service").isNotNull())
+        .groupBy("order_service")
         .agg(F.count(F.lit(1)).alias("est_lines"))
-        .where(F.col("est_lines") >= F.lit(min_share) * total)
+        .withColumn("_total", F.sum("est_lines").over(Window.partitionBy()))
     )
+    return counts.where(F.col("est_lines") >= F.lit(min_share) * F.col("_total")).drop("_total")
 
 
 def estimated_reference_intervals(test_results: DataFrame, min_values: int = 120) -> DataFrame:

@@ -4,14 +4,17 @@ A dataset root holds one Parquet dataset per table (``<root>/<table>.parquet``).
 These functions read the tables with their declared types, call the
 operators with the documented default parameters, and return lazy
 DataFrames.  Table rows never reach the driver; only small values that steer
-a job do (a lookup's row count, per-table load verdicts, whether an
-iteration has converged).  Jobs whose purpose is to write (snapshots, stream
-outputs) write below a fresh folder under the session's
-``spark.checkpoint.dir`` and return what they stored, read back.
+a job do (per-table load verdicts, whether an iteration has converged).
+Jobs that publish tables write new versions to ``out``, by default one folder
+for each job under the session's ``spark.checkpoint.dir``, and return what they
+stored, read back; streams and batch ingest take a fresh folder there.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labspark.operators import billing, catalog, intervals, planning, pricing, quality, reports, results, sketches
@@ -19,7 +22,7 @@ from labspark.plans import loading
 from labspark.plans.views import register_views as _register_views
 from labspark.plans.views import view_sizes
 from labspark.schema import SCHEMAS
-from labspark.session import apply_settings, shared_dir
+from labspark.session import apply_settings, output_root, shared_dir
 from labspark.sources import ingest, read_table, sinks, spread, table_path
 from labspark.streaming import jobs as streams
 
@@ -103,9 +106,10 @@ def client_statement(spark: SparkSession, root: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------
 
 
-def monthly_client_orders(spark: SparkSession, root: str) -> DataFrame:
+def monthly_client_orders(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Orders and spend per client in the 30 days before ``as_of``."""
     orders, clients = _tables(spark, root, "lab_orders", "lab_clients")
-    return reports.monthly_client_orders(orders, clients)
+    return reports.monthly_client_orders(orders, clients, as_of)
 
 
 def recent_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -381,40 +385,48 @@ def collated_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     return quality.collated_key_collisions(_all_tables(spark, root))
 
 
-def load_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the catalogue, network and billing tables; publish the clean ones."""
-    return loading.load_catalogue(spark, root, shared_dir(spark, "catalogue"))
+def load_catalogue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate the catalogue, network and billing tables; publish the clean ones, replacing earlier copies."""
+    return loading.load_catalogue(spark, root, out or output_root(spark, "catalogue"))
 
 
 # --- writes --------------------------------------------------------------------
 
 
-def write_next_orders(spark: SparkSession, root: str) -> DataFrame:
+def write_next_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cost all lines into the orders and publish the next orders snapshot; returns it read back."""
-    out = shared_dir(spark, "orders")
+    out = out or output_root(spark, "orders")
     version = sinks.publish({"lab_orders": increment_order_cost(spark, root)}, out)
     return sinks.read_version(spark, out, version, "lab_orders", schema=SCHEMAS["lab_orders"])
 
 
-def _invoice(spark: SparkSession, root: str, unpaid_only: bool) -> DataFrame:
+def _invoice(spark: SparkSession, root: str, unpaid_only: bool, codes: Sequence[str] | None, out: str | None) -> DataFrame:
     clients, orders = _tables(spark, root, "lab_clients", "lab_orders")
-    out = shared_dir(spark, "invoice")
-    next_clients, next_orders = billing.invoice_clients(clients, orders, unpaid_only=unpaid_only)
+    out = out or output_root(spark, "invoice")
+    selected = None if codes is None else billing.selection(spark, codes)
+    next_clients, next_orders = billing.invoice_clients(clients, orders, selected, unpaid_only=unpaid_only)
     version = sinks.publish({"lab_clients": next_clients, "lab_orders": next_orders}, out)
     return sinks.read_version(spark, out, version, "lab_clients", schema=SCHEMAS["lab_clients"])
 
 
-def invoice_clients(spark: SparkSession, root: str) -> DataFrame:
-    return _invoice(spark, root, unpaid_only=False)
+def invoice_clients(
+    spark: SparkSession, root: str, codes: Sequence[str] | None = None, out: str | None = None
+) -> DataFrame:
+    """Invoice the clients with these ``codes``, or all, for every order; publishes clients and orders at ``out``."""
+    return _invoice(spark, root, False, codes, out)
 
 
-def invoice_clients_unpaid(spark: SparkSession, root: str) -> DataFrame:
-    return _invoice(spark, root, unpaid_only=True)
+def invoice_clients_unpaid(
+    spark: SparkSession, root: str, codes: Sequence[str] | None = None, out: str | None = None
+) -> DataFrame:
+    """As :func:`invoice_clients`, for unpaid orders only."""
+    return _invoice(spark, root, True, codes, out)
 
 
-def reload_table(spark: SparkSession, root: str) -> DataFrame:
+def reload_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the stored services by a complete new load."""
     (services,) = _tables(spark, root, "services")
-    return sinks.replace_table(services, shared_dir(spark, "reload"), "services")
+    return sinks.replace_table(services, out or output_root(spark, "reload"), "services")
 
 
 def apply_order_defaults(spark: SparkSession, root: str) -> DataFrame:

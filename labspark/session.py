@@ -62,11 +62,6 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/labspark/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-# Largest lookup (in rows) that the jobs broadcast to every task after checking its size.
-BROADCAST_MAX_ROWS_KEY = "labspark.broadcast.maxRows"
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_max_rows(spark: SparkSession) -> int:
-    """The row bound for size-checked broadcasts, from the session (``labspark.broadcast.maxRows``)."""
-    return int(spark.conf.get(BROADCAST_MAX_ROWS_KEY, str(BROADCAST_MAX_ROWS)))
+def output_root(spark: SparkSession, purpose: str) -> str:
+    """The folder below the shared folder where a job keeps its tables, the same in every run."""
+    return f"{checkpoint_root(spark)}/labspark/{purpose}"

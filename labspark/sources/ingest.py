@@ -203,6 +203,14 @@ ASSIGN_ORDER_IDS_SQL = """SELECT id AS old_id, row_number() OVER (ORDER BY creat
 FROM lab_orders"""
 
 
+def table_defaults(table: str) -> dict[str, F.Column]:
+    """What a new row of ``table`` has in columns that it omits: valid from now, no laboratory, both sexes."""
+    own = {"date_from": F.current_timestamp(), "laboratory": F.lit(0), "sex": F.lit("joint")}
+    if table == "lab_orders":
+        return order_defaults()
+    return {} if table == "test_results" else {name: own[name] for name in SCHEMAS[table].fieldNames() if name in own}
+
+
 def insert_rows(
     batch: DataFrame,
     table: str,
@@ -213,14 +221,14 @@ def insert_rows(
     """Append ``batch`` to ``table`` at ``out`` only when none of its rows breaks a declared constraint.
 
     The batch may carry any subset of the table's columns in any order;
-    omitted columns get ``defaults`` (or NULL).  Keys are checked over the
+    omitted columns get ``defaults``, else the table's own default (or NULL).  Keys are checked over the
     rows in force (``tables[table]``) and the batch together, and references
     against the other ``tables``.  Returns the batch rows that break a
     constraint; when it is empty, the batch was appended.
     """
     from labspark.operators.quality import row_verdicts
 
-    typed = apply_defaults(batch, table, defaults or {})
+    typed = apply_defaults(batch, table, {**table_defaults(table), **(defaults or {})})
     combined = dict(tables)
     current = tables.get(table)
     marked = typed.withColumn("_new", F.lit(True))

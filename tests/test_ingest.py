@@ -74,7 +74,7 @@ def test_insert_checks_keys_over_stored_and_new_rows(spark, scratch_dir):
     fresh = spark.createDataFrame([(0, "Y")], "laboratory tinyint, name string")
     assert ingest.insert_rows(fresh, "cities", tables, scratch_dir).count() == 0
     rows = read_published(spark, scratch_dir, "cities").collect()
-    assert [(r.name, r.laboratory, r.date_from) for r in rows] == [("Y", 0, None)]
+    assert [(r.name, r.laboratory, r.date_from is not None) for r in rows] == [("Y", 0, True)]  # valid from now
 
 
 def test_labels_survive_a_parquet_round_trip(spark, small_root, scratch_dir):

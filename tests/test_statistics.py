@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 
 from labspark.operators import intervals, sketches
 from labspark.sources import read_table
+from tests.conftest import table
 
 
 def _values(spark, root):
@@ -82,3 +85,9 @@ def test_frequent_services_are_exact(spark, small_root):
     counts = lines.toPandas().order_service.dropna().value_counts()
     want = counts[counts >= 0.01 * counts.sum()]
     pd.testing.assert_series_equal(got.sort_index(), want.sort_index(), check_names=False, check_dtype=False)
+
+
+def test_equal_values_are_never_trimmed(spark):
+    rows = [{"result_id": i, "order_id": i, "test_key": "T", "value": Decimal("0.1")} for i in range(1000)]
+    (row,) = intervals.trimmed_reference_intervals(table(spark, "test_results", rows)).collect()
+    assert (row.n_kept, row.passes, row["mean"], row.sd) == (1000, 0, 0.1, 0.0)
