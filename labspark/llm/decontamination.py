@@ -10,7 +10,7 @@ Everything is a DataFrame expression, so Spark plans and runs all of it.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ def rarest_words(windows: DataFrame, documents: DataFrame) -> DataFrame:
     return windows.join(rarest, "window").select("item_id", "window", "rarest.word", "rarest.place")
 
 
+def computed_once(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)``, where ``value`` is computed only once for a row, even if a filter on the result is moved below it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def covered(hits: F.Column) -> F.Column:
     """How many words lie in any of the ``hits``, structs of a first word's place and a window."""
     spans = F.array_sort(F.transform(hits, lambda h: F.struct(h["first"].alias("start"), (h["first"] + F.size(h["window"])).alias("end"))))
@@ -88,12 +93,26 @@ def contamination(
     )
     whole = documents.select("doc_id", "text", tables.packed(documents, columns).alias("document"))
     joined = whole.join(candidates, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-    own = joined.select("document", word_list("text").alias("words"), F.coalesce("found", F.array()).alias("found"))
-    there = F.filter("found", lambda f: F.slice("words", f["first"] + 1, F.size(f["window"])) == f["window"])
-    hits = own.select("document", F.size("words").cast("long").alias("n_words"), there.alias("hits"))
-    items = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item_id"].cast("string"))))
-    counted = hits.select("document", "n_words", covered(F.col("hits")).cast("long").alias("n_hit"), items.alias("items"))
-    return counted.withColumn("contaminated", F.expr(f"n_hit > 0 and {least} * n_hit >= n_words"))
+    candidate = F.coalesce("found", F.array())
+
+    def judged(words: F.Column, hits: F.Column) -> F.Column:
+        items = F.array_sort(F.array_distinct(F.transform(hits, lambda h: h["item_id"].cast("string"))))
+        n_words = F.size(words).cast("long")
+        return computed_once(
+            covered(hits).cast("long"),
+            lambda n_hit: F.struct(
+                n_words.alias("n_words"),
+                n_hit.alias("n_hit"),
+                items.alias("items"),
+                ((n_hit > 0) & (least * n_hit >= n_words)).alias("contaminated"),
+            ),
+        )
+
+    def compared(words: F.Column) -> F.Column:
+        there = F.filter(candidate, lambda f: F.slice(words, f["first"] + 1, F.size(f["window"])) == f["window"])
+        return computed_once(there, lambda hits: judged(words, hits))
+
+    return joined.select("document", computed_once(word_list("text"), compared).alias("found")).select("document", "found.*")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
