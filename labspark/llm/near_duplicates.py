@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ from labspark.llm import tables
 from labspark.llm.words import letters_and_digits, owners, pieces, split_words
 
 GOLDEN, MIX_1, MIX_2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+#: How far below the threshold the share of equal slots may lie before a pair is left out.
+AGREEMENT_MARGIN = 0.3
+#: About how many shingle occurrences a block of documents has, 8 bytes each.
+BLOCK = 1 << 18
 
 
 class Bags(NamedTuple):
@@ -108,15 +113,64 @@ def signatures(bags: Bags, texts: int, slots: int) -> np.ndarray:
     return found.reshape(texts, slots)
 
 
-def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """For each pair of texts, shared shingle occurrences over those in either; 0 for two texts without words."""
-    a, b, pairs = shingles(left), shingles(right), len(left)
-    text, shingle, count = (np.concatenate(x) for x in zip(a, b, strict=True))
-    order = np.lexsort((shingle, text))
-    text, shingle, count = text[order], shingle[order], count[order]
-    both = np.flatnonzero((text[1:] == text[:-1]) & (shingle[1:] == shingle[:-1]))
-    shared = np.bincount(text[both], np.minimum(count[both], count[both + 1]), pairs)
-    return shared / np.maximum(np.bincount(text, count, pairs) - shared, 1)
+def occurrences(texts: pa.Array) -> list[bytes]:
+    """For each text a sorted array of 48-bit numbers, one for each occurrence of a shingle.
+
+    The first occurrences of a shingle in two texts have the same number, and so
+    have the second ones, so two multisets overlap as these sets do.
+    """
+    bags = shingles(texts)
+    nth = (np.arange(int(bags.count.sum())) - np.repeat(np.cumsum(bags.count) - bags.count, bags.count)).astype(np.uint64)
+    text, numbers = np.repeat(bags.text, bags.count), mixed(np.repeat(bags.shingle, bags.count) + nth * GOLDEN) >> np.uint64(16)
+    numbers = np.sort((text.astype(np.uint64) << np.uint64(48)) | numbers) & np.uint64((1 << 48) - 1)
+    cuts = np.searchsorted(text, np.arange(len(texts) + 1))
+    return [numbers[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
+def overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """For each of the ``others``, the occurrences shared with ``one`` over those in either; none is empty."""
+    sizes = np.array([len(other) for other in others])
+    numbers = np.concatenate(others)
+    there = one[np.minimum(np.searchsorted(one, numbers), len(one) - 1)] == numbers
+    shared = np.add.reduceat(there, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return shared / (len(one) + sizes - shared)
+
+
+def links_across(members: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Pairs of ``members`` of one band's group that join all its classes which have near duplicates in each other.
+
+    Every ``centre`` is compared with each ``member`` of another class, likeliest
+    first; once a pair is found, the two classes are one and need no more pairs.
+    A pair is left to the first band that it shares, and two rows that are both
+    ``minor`` (outside the group's largest class) to the smaller one as centre.
+    """
+    found = []
+    members = members.sort_values(["band", "row"])
+    bands = members["band"].to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(bands)) + 1), len(bands)]
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        group = members.iloc[start:end]
+        row, name, member, minor = (group[c].to_numpy() for c in ("row", "name", "member", "minor"))
+        sketch, own_bands = (np.stack([x if c == "bands" else np.frombuffer(x, np.uint16) for x in group[c]]) for c in ("sketch", "bands"))
+        numbers = [np.frombuffer(x, np.uint64) for x in group["numbers"]]
+        size, name = np.array([len(x) for x in numbers]), name.copy()
+        for i in np.flatnonzero(group["centre"].to_numpy()):
+            todo = np.flatnonzero(member & (name != name[i]) & (~minor | (row > row[i])))
+            todo = todo[np.minimum(size[todo], size[i]) >= least * np.maximum(size[todo], size[i])]
+            todo = todo[own_bands[i][(own_bands[todo] == own_bands[i]).argmax(1)] == bands[start]]
+            agree = (sketch[todo] == sketch[i]).mean(1)
+            todo = todo[np.argsort(-agree, kind="stable")[: np.count_nonzero(agree >= least - AGREEMENT_MARGIN)]]
+            together = 8
+            while len(todo):
+                now, todo = todo[:together], todo[together:]
+                near = now[overlaps(numbers[i], [numbers[j] for j in now]) >= least]
+                if len(near):
+                    found.append(np.stack([np.full(len(near), row[i]), row[near]]))
+                    name[np.isin(name, name[near])] = name[i]
+                    todo = todo[name[todo] != name[i]]
+                together *= 2
+    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def signed(documents: DataFrame, columns: Sequence[str], bands: int, rows: int) -> DataFrame:
@@ -175,6 +229,39 @@ def components(links: DataFrame) -> DataFrame:
     return names
 
 
+def links_between_classes(members: DataFrame, bags: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all classes with near duplicates in each other, in the groups of all bands.
+
+    ``members`` has a row per ``band`` and ``row`` with ``total`` and the class ``name``.
+    A group is a grid of blocks: members are spread over its columns, those
+    outside the largest class also over its rows as centres, so that each centre
+    meets each member in one block.  Small groups share a task.
+    """
+    volumes = members.groupBy("band", "name").agg(F.sum("total").alias("volume")).groupBy("band")
+    spans = volumes.agg(F.max(F.struct("volume", "name")).alias("major"), F.sum("volume").alias("volume"), F.count("*").alias("classes"))
+    spans = tables.stored(spans.where("classes > 1"), "spans")
+    buckets = 1 + (spans.agg(F.sum("volume")).first()[0] or 0) // BLOCK
+    placed = (
+        members.join(spans, "band")
+        .withColumn("minor", F.col("name") != F.col("major.name"))
+        .withColumn("columns", F.ceil(F.col("volume") / BLOCK).cast("int"))
+        .withColumn("rows", F.ceil((F.col("volume") - F.col("major.volume")) / BLOCK).cast("int"))
+        .withColumn("own_x", F.pmod(F.xxhash64("row"), "columns").cast("int"))
+        .withColumn("own_y", F.pmod(F.xxhash64("row", F.lit(1)), "rows").cast("int"))
+    )
+    as_member = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda y: F.struct(F.col("own_x").alias("x"), y.alias("y")))
+    as_centre = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda x: F.struct(x.alias("x"), F.col("own_y").alias("y")))
+    cells = F.when(F.col("minor"), F.array_union(as_member, as_centre)).otherwise(as_member)
+    blocks = placed.select("*", F.inline(cells)).select(
+        F.pmod(F.xxhash64("band"), F.lit(buckets)).alias("bucket"),
+        *("x", "y", "band", "row", "name", "minor"),
+        (F.col("x") == F.col("own_x")).alias("member"),
+        (F.col("minor") & (F.col("y") == F.col("own_y"))).alias("centre"),
+    )
+    blocks = blocks.join(bags.select("row", "sketch", "bands"), "row").join(sets, "row")
+    return blocks.groupBy("bucket", "x", "y").applyInPandas(lambda block: links_across(block, least), "a long, b long")
+
+
 def near_duplicates(
     documents: DataFrame, least: float = 0.8, columns: Sequence[str] = ("doc_id",), bands: int = 24, rows: int = 4
 ) -> DataFrame:
@@ -188,10 +275,11 @@ def near_duplicates(
 
     With 24 bands of 4 slots, a pair at the threshold of 0.8 is missed with a
     probability of 0.000003.  Texts with equal multisets are represented by one.
-    In each band's groups, a few members are compared with all others; classes
-    are merged, and only groups that still span several classes are taken up
-    again, with eight times as many members each time until all have been compared.
-    Large groups of copies merge at once, so their pairs are never all listed.
+    In each band's groups, one member is compared with all others first, which
+    merges most copies.  In groups that still span several classes, all members
+    outside the largest class are then compared with every member of another
+    class, so no link between classes is missed, while pairs of copies are never
+    all listed.  Large groups are cut into blocks, and every pair of blocks is a task's work.
     Pairs whose sizes differ too much are left out, and so are those of which
     fewer than half of the slots agree, seven standard deviations below what
     the threshold gives; the others are compared shingle by shingle.
@@ -199,48 +287,43 @@ def near_duplicates(
     signs = signed(documents, columns, bands, rows)
     bags = signs.where("bag is not null").groupBy("bag").agg(F.min(F.struct("row", "bands", "sketch", "total")).alias("own"))
     bags = tables.stored(bags.select("bag", "own.*"), "bags")
-    members = bags.select("row", F.explode("bands").alias("band"))
+    members = bags.select("row", "total", F.explode("bands").alias("band"))
     groups = members.groupBy("band").agg(F.min("row").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = tables.stored(members.join(groups, "band"), "candidates")
-    texts = tables.stored(signs.select("row", "text").join(members.select("row").distinct(), "row", "left_semi"), "texts")
+    members = tables.stored(members.join(groups.select("band", "hub"), "band"), "candidates")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                numbers = pa.array(occurrences(piece.column("text")), pa.binary())
+                yield pa.RecordBatch.from_arrays([piece.column("row"), numbers], ["row", "numbers"])
+
+    texts = signs.select("row", "text").join(members.select("row").distinct(), "row", "left_semi")
+    sets = tables.stored(texts.mapInArrow(number, "row long, numbers binary"), "occurrences")
 
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16) for c in ("left", "right"))
             agree = (left == right).reshape(batch.num_rows, -1).mean(1) if batch.num_rows else np.zeros(0)
-            yield batch.select(["a", "b"]).filter(pa.array(agree >= least - 0.3))
+            yield batch.select(["a", "b"]).filter(pa.array(agree >= least - AGREEMENT_MARGIN))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
-                yield piece.select(["a", "b"]).filter(pa.array(overlaps(piece.column("text"), piece.column("other")) >= least))
-
-    hubs, names, links = 0, members.select("row", F.col("row").alias("name")).distinct(), None
-    while True:
-        named = members.join(names, "row")
-        if hubs:
-            spans = named.groupBy("band").agg(F.min("name").alias("low"), F.max("name").alias("high")).where("low != high")
-            named = tables.stored(named.where(F.col("size") > max(2, hubs // 8)).join(spans.select("band"), "band"), "open")
-            if named.isEmpty():
-                break
-            chance = F.pmod(F.xxhash64("row", "band"), F.lit(1 << 30)) * F.col("size") < hubs * (1 << 30)
-            centres = named.where(chance | (F.col("size") <= hubs)).select("band", F.col("row").alias("a"), F.col("name").alias("at"))
-            pairs = named.join(centres, "band").where("name != at").select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b"))
-        else:
-            pairs = named.where("row != hub").select(F.col("hub").alias("a"), F.col("row").alias("b"))
-        for side in "ab":
-            pairs = pairs.distinct().join(bags.select(F.col("row").alias(side), F.struct("sketch", "total").alias(f"own_{side}")), side)
-        pairs = pairs.where(F.least("own_a.total", "own_b.total") >= least * F.greatest("own_a.total", "own_b.total"))
-        pairs = pairs.select("a", "b", F.col("own_a.sketch").alias("left"), F.col("own_b.sketch").alias("right"))
-        pairs = tables.stored(pairs.mapInArrow(promising, "a bigint, b bigint"), "pairs")
-        other = texts.select(F.col("row").alias("b"), F.col("text").alias("other"))
-        compared = pairs.join(texts.withColumnRenamed("row", "a"), "a").join(other, "b")
-        new = tables.stored(compared.select("a", "b", "text", "other").mapInArrow(similar, "a bigint, b bigint"), "links")
-        links = new if links is None else links.union(new)
-        linked = components(links)
-        names = members.select("row").distinct().join(linked, "row", "left").select("row", F.coalesce("name", "row").alias("name"))
-        names = tables.stored(names, "classes")
-        hubs = 8 * max(hubs, 1)
+            both = zip(*([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(c)] for c in ("left", "right")), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([bool(overlaps(a, [b])[0] >= least) for a, b in both], pa.bool_()))
+
+    pairs = members.where("row != hub").select(F.col("hub").alias("a"), F.col("row").alias("b")).distinct()
+    for side, sketch in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(bags.select(F.col("row").alias(side), F.col("sketch").alias(sketch), F.col("total").alias(f"{side}_total")), side)
+    pairs = pairs.where(F.least("a_total", "b_total") >= least * F.greatest("a_total", "b_total")).select("a", "b", "left", "right")
+    pairs = tables.stored(pairs.mapInArrow(promising, "a bigint, b bigint"), "pairs")
+    for side, numbers in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(sets.select(F.col("row").alias(side), F.col("numbers").alias(numbers)), side)
+    links = tables.stored(pairs.select("a", "b", "left", "right").mapInArrow(similar, "a bigint, b bigint"), "links")
+
+    linked = components(links)
+    named = members.join(linked, "row", "left").select("band", "row", "total", F.coalesce("name", "row").alias("name"))
+    new = tables.stored(links_between_classes(named, bags, sets, least), "links")
+    names = components(links.union(new))
     named = signs.join(bags.select("bag", F.col("row").alias("first")), "bag", "left")
     named = named.join(names.withColumnRenamed("row", "first"), "first", "left")
     named = named.select("document", "text", "row", F.coalesce("name", "first", "row").alias("name"))
