@@ -28,6 +28,8 @@ GOLDEN, MIX_1, MIX_2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE
 AGREEMENT_MARGIN = 0.3
 #: About how many shingle occurrences a block of documents has, 8 bytes each.
 BLOCK = 1 << 18
+#: About how many bytes of text are turned into shingles at once; that takes some tens of times as much memory.
+PIECE = 4 << 20
 
 
 class Bags(NamedTuple):
@@ -179,7 +181,7 @@ def signed(documents: DataFrame, columns: Sequence[str], bands: int, rows: int)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, limit=PIECE):
                 bags, n = shingles(piece.column("text")), piece.num_rows
                 slots = signatures(bags, n, bands * rows).view(np.uint64).reshape(n, bands, rows)
                 keys = np.broadcast_to(mixed(np.arange(bands, dtype=np.uint64) + GOLDEN), (n, bands))
@@ -293,7 +295,7 @@ def near_duplicates(
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, limit=PIECE):
                 numbers = pa.array(occurrences(piece.column("text")), pa.binary())
                 yield pa.RecordBatch.from_arrays([piece.column("row"), numbers], ["row", "numbers"])
 
