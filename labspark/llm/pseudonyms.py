@@ -141,16 +141,23 @@ def mailbox(text: str, key: bytes) -> str | None:
     return f"{rewritten(name, key)}@{host}" if name.isascii() else None
 
 
+#: Not joined to a word; a hyphen may join a number to another one.
+START, END = r"(?<!\w)(?<![^\W\d_]-)", r"(?!\w|-[^\W\d_])"
 #: Patterns in the order in which they claim a place in a text, each with what replaces a match; None keeps it.
-FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mailbox": (r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9.+_-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
-    "bank_account": (r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", bank_account),
-    "date": (r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?![\w/-]|\.[0-9])", date),
-    "address": (r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])", address),
-    "social_number": (r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", social_number),
-    "card": (r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])", card),
-    "phone": (r"(?<![\w-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])|(?<!\w)\+[0-9]{10,15}(?!\w)", phone),
-}
+#: Cards in their usual groups come first, so that a short number beside one does not become part of it.  Then
+#: any groups of four digits or more, and at the start of a row of numbers, any groups at all: a valid
+#: checksum turns up by chance somewhere in most lists of small numbers.
+FORMATS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
+    ("mailbox", r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9.+_-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
+    ("bank_account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", bank_account),
+    ("date", r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?![\w/-]|\.[0-9])", date),
+    ("address", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])", address),
+    ("social_number", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", social_number),
+    ("card", START + r"(?:[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))" + END, card),
+    ("card", START + r"[0-9]{4,15}(?:[ -][0-9]{4,15}){0,3}(?:[ -][0-9]{1,3})?" + END, card),
+    ("card", START + r"(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}" + END, card),
+    ("phone", r"(?<![\w-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])|(?<!\w)\+[0-9]{10,15}(?!\w)", phone),
+)
 
 
 def pseudonymize(documents: DataFrame, key: str, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -162,23 +169,27 @@ def pseudonymize(documents: DataFrame, key: str, columns: Sequence[str] = ("doc_
     same key gives the same pseudonyms in every run.
     """
     kept = documents.select(tables.packed(documents, columns).alias("document"), "text")
-    keys = {name: hashlib.blake2b(name.encode(), key=hashlib.sha256(key.encode()).digest()).digest() for name in FORMATS}
+    keys = {name: hashlib.blake2b(name.encode(), key=hashlib.sha256(key.encode()).digest()).digest() for name, *_ in FORMATS}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = [(name, re.compile(pattern), replace) for name, (pattern, replace) in FORMATS.items()]
+        patterns = [(keys[name], re.compile(pattern), replace) for name, pattern, replace in FORMATS]
 
         def replaced(text: str) -> tuple[str, int]:
             found: dict[int, tuple[int, str]] = {}
             taken = bytearray(len(text))
-            for name, pattern, replace in patterns:
-                for match in pattern.finditer(text):
-                    start, end = match.span()
-                    if any(taken[start:end]):
-                        continue
-                    new = replace(match[0], keys[name])
-                    if new is not None:
-                        taken[start:end] = b"1" * (end - start)
-                        found[start] = end, new
+            for own_key, pattern, replace in patterns:
+                at = 0
+                while match := pattern.search(text, at):
+                    start, at = match.start(), match.start() + 1
+                    # What follows a value may look like a part of it, so shorter matches are tried too.
+                    for end in [match.end(), *(start + i for i in range(len(match[0]) - 1, 0, -1) if match[0][i] in " -")]:
+                        if any(taken[start:end]) or not pattern.fullmatch(text, start, end):
+                            continue
+                        new = replace(text[start:end], own_key)
+                        if new is not None:
+                            taken[start:end] = b"1" * (end - start)
+                            found[start], at = (end, new), end
+                            break
             out, at = [], 0
             for start, (end, new) in sorted(found.items()):
                 out += text[at:start], new
