@@ -100,7 +100,9 @@ def phone(text: str, key: bytes) -> str | None:
     digits = re.sub(r"[^0-9]", "", text)
     if not 10 <= len(digits) <= 15:
         return None
-    return refilled(text, digits[:-9] + rewritten(digits[-9:], key))
+    # The last nine digits are the same with and without a country code, which has up to three digits and stays.
+    kept = max(len(digits) - 9, 3 if text[0] == "+" and digits[0] not in "17" else 1)
+    return refilled(text, digits[:kept] + rewritten(digits[kept:], key))
 
 
 def social_number(text: str, key: bytes) -> str | None:
@@ -131,7 +133,8 @@ def date(text: str, key: bytes) -> str | None:
     if not 0 <= place < DAYS:
         return None
     new = dt.date.fromordinal(FIRST_DAY + permuted(place, DAYS, key))
-    parts = [f"{new.year}", f"{new.month:02d}", f"{new.day:02d}"]
+    width = min(len(p) for p in text.split(separator))  # 1 as in 7.3.2021
+    parts = [f"{new.year}", f"{new.month:0{width}d}", f"{new.day:0{width}d}"]
     parts = [parts[0], *parts[:0:-1]] if swapped else parts
     return separator.join(parts if year_first else parts[::-1])
 
@@ -143,6 +146,15 @@ def mailbox(text: str, key: bytes) -> str | None:
 
 #: Not joined to a word; a hyphen may join a number to another one.
 START, END = r"(?<!\w)(?<![^\W\d_]-)", r"(?!\w|-[^\W\d_])"
+#: A date may be joined to a time, as in 2024-02-29T10:00.
+DATE_END = r"(?:(?=[Tt][0-9]{2}|[_-][0-9]{1,2}:[0-9])|(?![\w/-]|\.[0-9]))"
+#: Phone numbers in groups of 3, 3 and 4 digits, with a country code, or with a leading 0 and an area code or in pairs.
+PHONES = (
+    r"(?<![\w-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
+    r"(?<!\w)\+(?!0\.)[0-9](?:[ ./()-]{0,3}[0-9]){9,14}(?!\w)",
+    r"(?<![\w.,/+-])(?:\(0[1-9][0-9]{0,3}\) ?|0[1-9][0-9]{0,3}[ /-])[0-9]{3,8}(?:[ -][0-9]{3,8}){0,2}(?![\w-])",
+    r"(?<![\w.,/+-])0[1-9](?:([ .-])[0-9]{2})(?:\1[0-9]{2}){3}(?![\w-])",
+)
 #: Patterns in the order in which they claim a place in a text, each with what replaces a match; None keeps it.
 #: Cards in their usual groups come first, so that a short number beside one does not become part of it.  Then
 #: any groups of four digits or more, and at the start of a row of numbers, any groups at all: a valid
@@ -150,13 +162,13 @@ START, END = r"(?<!\w)(?<![^\W\d_]-)", r"(?!\w|-[^\W\d_])"
 FORMATS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
     ("mailbox", r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9.+_-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
     ("bank_account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", bank_account),
-    ("date", r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4})(?![\w/-]|\.[0-9])", date),
+    ("date", r"(?<![\w./-])(?:[0-9]{4}([/-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4})" + DATE_END, date),
     ("address", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])", address),
     ("social_number", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", social_number),
     ("card", START + r"(?:[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))" + END, card),
     ("card", START + r"[0-9]{4,15}(?:[ -][0-9]{4,15}){0,3}(?:[ -][0-9]{1,3})?" + END, card),
     ("card", START + r"(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}" + END, card),
-    ("phone", r"(?<![\w-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])|(?<!\w)\+[0-9]{10,15}(?!\w)", phone),
+    ("phone", "|".join(PHONES), phone),
 )
 
 
