@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from labspark.llm import tables
 from labspark.llm.words import pieces
-from labspark.session import shared_dir
+from labspark.session import output_root
 
 
 class Rule(NamedTuple):
@@ -78,7 +78,8 @@ def scan(documents: DataFrame, ledger: str, rules: Sequence[Rule] = BASE + FURTH
     try:
         unseen = unseen.join(spark.read.parquet(ledger).where(F.col("rules") == now), "blob", "left_anti")
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        # A first scan that was stopped may leave a folder without files.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +114,11 @@ def number(kind: str) -> F.Column:
 
 
 def scanned_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The secrets in every document, with counts and a digest of those that the base rules find."""
-    found = scan(tables.read(spark, root, "documents"), shared_dir(spark, "secret-ledger"))
+    """The secrets in every document, with counts and a digest of those that the base rules find.
+
+    The ledger stays in the shared folder, so a later run scans only new texts.
+    """
+    found = scan(tables.read(spark, root, "documents"), output_root(spark, "secret-ledger"))
     base = F.filter("spans", lambda s: s["kind"].isin(*(rule.kind for rule in BASE)))
     counts = [number(rule.kind).alias(f"n_{rule.kind}") for rule in BASE]
     return found.select("document.doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
