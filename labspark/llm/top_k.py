@@ -3,8 +3,10 @@
 The distance of every vector to a fixed set of pivots is computed once.  By the
 triangle inequality the distances of two vectors to one pivot differ by at most
 their own distance, so the largest difference over all pivots bounds their
-inner product from above.  Candidates are scored in order of that bound until no
-other can reach the scores already found.
+inner product from above.  The candidates with the highest bounds are scored first;
+those that cannot reach the scores found then are left out of the ranking.  The
+products of a block are computed all at once; the bounds only decide which of them
+count.
 """
 
 from __future__ import annotations
