@@ -14,7 +14,7 @@ from labspark.llm import tables
 from labspark.llm.decontamination import contamination
 from labspark.llm.mixing import curriculum
 from labspark.llm.near_duplicates import near_duplicates
-from labspark.llm.sharding import contiguous_shards
+from labspark.llm.sharding import shards_in_order
 from labspark.llm.toxicity import learn, score
 
 
@@ -49,8 +49,11 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents, each a struct of its columns, with their shard and place in it."""
-    return contiguous_shards(docs, columns=docs.columns)
+    """The stored documents in their order, each a struct of its columns, with their shard and place in it.
+
+    A document that is read again shares the shard of its first reading.
+    """
+    return shards_in_order(tables.with_place(docs, "_place"), F.col("_place"), columns=docs.columns)
 
 
 STAGES = [

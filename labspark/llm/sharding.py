@@ -3,7 +3,8 @@
 Equal texts form an atomic group.  Groups are ordered by a hash of the text and
 gathered into a fixed number of runs; the smallest shard capacity that lets a
 greedy pass pack the runs into the wanted number of shards is found by binary
-search, and the shards are cut there.
+search, and the shards are cut there.  Documents that already have an order
+keep it: their groups are then ordered by the first place of each.
 """
 
 from __future__ import annotations
@@ -112,6 +113,48 @@ def contiguous_shards(
     )
 
 
+def shards_in_order(
+    documents: DataFrame, place: F.Column, shards: int = 24, columns: Sequence[str] = (), runs: int = RUNS
+) -> DataFrame:
+    """Like ``contiguous_shards``, but the shards follow an order of the documents.
+
+    ``place`` says where in that order a document stands, from 0 to below 1,
+    evenly spread and different for every row.  Equal texts share the shard in
+    which the first of them falls; within a shard every row, copies included,
+    has the slot of its own place.
+    """
+    own = documents.select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("_group"),
+        place.alias("_place"),
+        F.floor(place * runs).cast("int").alias("_cell"),
+        tables.packed(documents, columns).alias("document"),
+    )
+    cells = tables.stored(
+        own.groupBy("_group", "_cell")
+        .agg(F.sum("size").alias("_size"), F.count("*").alias("_rows"))
+        .withColumn("_run", F.min("_cell").over(Window.partitionBy("_group"))),
+        "shard-sizes",
+    )
+    sizes = np.zeros(runs, np.int64)
+    for run, size in cells.groupBy("_run").agg(F.sum("_size")).collect():
+        sizes[run] = size
+    shard = sum(((F.col("_run") >= int(cut)).cast("int") for cut in cut_points(sizes, shards)), F.lit(0))
+    cells = cells.select("_group", "_cell", "_rows", shard.alias("shard"))
+    earlier = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        cells.groupBy("shard", "_cell")
+        .agg(F.sum("_rows").alias("_rows"))
+        .select("shard", "_cell", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
+    )
+    among = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_place")) - 1
+    return own.join(cells.drop("_rows").join(starts, ["shard", "_cell"]), ["_group", "_cell"]).select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("_first") + among).alias("slot"), "document"
+    )
+
+
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes, with equal texts together."""
     return contiguous_shards(tables.read(spark, root, "documents")).select(

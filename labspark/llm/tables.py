@@ -27,6 +27,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_place(df: DataFrame, name: str) -> DataFrame:
+    """A table read from Parquet files with each row's place among all rows, from 0 to below 1, as column ``name``.
+
+    Rows keep the order in which they were written: by part file, then by row.
+    """
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    counts = df.select(file.alias("file")).groupBy("file").count().collect()
+    total, before, starts = sum(n for _, n in counts), 0, []
+    for own, n in sorted(counts, key=lambda c: (len(c[0]), c[0])):  # part numbers can outgrow their leading zeros
+        starts.append((own, before))
+        before += n
+    first = df.sparkSession.createDataFrame(starts, "_file string, _start long")
+    return (
+        df.select("*", file.alias("_file"), row.alias("_row"))
+        .join(F.broadcast(first), "_file")  # one row for each file
+        .select(*df.columns, ((F.col("_start") + F.col("_row")) / F.lit(max(total, 1))).alias(name))
+    )
+
+
 def packed(df: DataFrame, columns: Sequence[str]) -> F.Column:
     """The named columns as one struct, so that their names cannot clash with an operator's own."""
     return F.struct(*(df[c] for c in columns)) if columns else F.lit(None).cast("int")
