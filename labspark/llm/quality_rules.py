@@ -29,7 +29,7 @@ def total(counts: F.Column) -> F.Column:
 
 
 def distance(left: F.Column, right: F.Column) -> F.Column:
-    """The Jensen-Shannon distance of two histograms, arrays of counts in the same order; null if either is empty."""
+    """The Jensen-Shannon distance of two histograms, arrays of counts in the same order; 0 if either is empty."""
 
     def shares(counts: F.Column) -> F.Column:
         return computed_once(total(counts), lambda everything: F.when(everything > 0, F.transform(counts, lambda n: n / everything)))

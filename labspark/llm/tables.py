@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from labspark.session import shared_dir
 from labspark.sources.scan import table_path
@@ -49,3 +52,8 @@ def with_place(df: DataFrame, name: str) -> DataFrame:
 def packed(df: DataFrame, columns: Sequence[str]) -> F.Column:
     """The named columns as one struct, so that their names cannot clash with an operator's own."""
     return F.struct(*(df[c] for c in columns)) if columns else F.lit(None).cast("int")
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow schema of columns declared as in a Spark schema string."""
+    return to_arrow_schema(T.StructType.fromDDL(ddl))
