@@ -39,15 +39,24 @@ EDITS = "turn long, edit string, role string, text string, fault string, illegal
 class Node:
     """The last of some edits, linked to those before it."""
 
-    __slots__ = ("hash", "letter", "size", "ups")
+    __slots__ = ("hash", "letter", "parent", "size", "ups")
 
     def __init__(self, parent: Node | None, letter: str):
-        self.letter, self.size, self.hash, self.ups = letter, 0, 0, []
-        if parent is not None:
-            self.size, self.hash = parent.size + 1, (parent.hash * 1_000_003 + ord(letter)) % ((1 << 61) - 1)
-            self.ups.append(parent)
-            while len(self.ups[-1].ups) >= len(self.ups):
-                self.ups.append(self.ups[-1].ups[len(self.ups) - 1])
+        self.parent, self.letter = parent, letter
+        self.size, self.hash, self.ups = (0, 0, []) if parent is None else (parent.size + 1, None, None)
+
+    def linked(self) -> Node:
+        """This node, once it and all before it know their hash and their ancestors; only comparisons need these."""
+        node, new = self, []
+        while node.ups is None:
+            new.append(node)
+            node = node.parent
+        for node in reversed(new):
+            node.hash = (node.parent.hash * 1_000_003 + ord(node.letter)) % ((1 << 61) - 1)
+            node.ups = [node.parent]
+            while len(node.ups[-1].ups) >= len(node.ups):
+                node.ups.append(node.ups[-1].ups[len(node.ups) - 1])
+        return self
 
     def ancestor(self, size: int) -> Node:
         """The node at which only ``size`` edits had been made."""
@@ -59,22 +68,22 @@ class Node:
     def letters(self) -> str:
         """All edits up to this one."""
         node, letters = self, []
-        while node.ups:
+        while node.parent is not None:
             letters.append(node.letter)
-            node = node.ups[0]
+            node = node.parent
         return "".join(reversed(letters))
 
 
 def precedes(left: Node, right: Node) -> bool:
     """Whether the edits of ``left`` come before those of ``right`` in ASCII order."""
     size = min(left.size, right.size)
-    a, b = left.ancestor(size), right.ancestor(size)
+    a, b = left.linked().ancestor(size), right.linked().ancestor(size)
     for up in range(len(a.ups) - 1, -1, -1):
         if up < len(a.ups) and a.ups[up].hash != b.ups[up].hash:
             a, b = a.ups[up], b.ups[up]
     first = (a, b) if a.letter != b.letter else None
-    while a is not b and a.ups:  # equal hashes may hide an earlier difference, so look at the letters up to a shared node
-        a, b = a.ups[0], b.ups[0]
+    while a is not b and a.size:  # equal hashes may hide an earlier difference, so look at the letters up to a shared node
+        a, b = a.parent, b.parent
         if a.letter != b.letter:
             first = (a, b)
     return first[0].letter < first[1].letter if first else left.size < right.size
@@ -101,9 +110,9 @@ class Repair:
         for state in NEXT:
             if state in self.best:
                 cost, node = self.best[state]
-                for initial in ROLES:
-                    if initial in NEXT[state]:
-                        self.offer(self.best, NEXT[state][initial], cost + COSTS["I"], node, "I")
+                for initial, following in NEXT[state].items():
+                    if initial in ROLES:
+                        self.offer(self.best, following, cost + COSTS["I"], node, "I")
 
     def add(self, turn: int | None, role: str, text: str) -> Iterator[tuple]:
         """Take one row; yields edited rows once nothing later can change them."""

@@ -60,7 +60,7 @@ def test_rows_of_a_long_conversation_are_released_early():
 def test_equal_hashes_do_not_hide_a_difference():
     root = conversations.Node(None, "")
     left, right = conversations.Node(root, "K"), conversations.Node(root, "D")
-    left.hash = right.hash = 7
+    left.linked().hash = right.linked().hash = 7
     left, right = conversations.Node(left, "K"), conversations.Node(right, "K")
     assert conversations.precedes(right, left) and not conversations.precedes(left, right)
 
