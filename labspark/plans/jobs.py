@@ -25,6 +25,7 @@ from labspark.schema import SCHEMAS
 from labspark.session import apply_settings, output_root, shared_dir
 from labspark.sources import ingest, read_table, sinks, spread, table_path
 from labspark.streaming import jobs as streams
+from labspark.streaming import orders as stored_orders
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -457,11 +458,29 @@ def _run(query) -> None:
 
 
 def stream_order_cost(spark: SparkSession, root: str) -> DataFrame:
-    orders, prices = _tables(spark, root, "lab_orders", "price_list")
+    """Charge the order lines as they arrive; returns the orders stored after the last of them."""
+    (orders,) = _tables(spark, root, "lab_orders")
     work = shared_dir(spark, "stream-order-cost")
     lines = streams.table_stream(spark, table_path(root, "order_lines"), "order_lines")
-    _run(streams.stream_order_cost(lines, lambda: read_table(spark, root, "price_list"), work, f"{work}/_checkpoint"))
-    return streams.current_orders(spark, orders, work)
+    _run(stored_orders.stream_order_cost(
+        lines, orders, lambda: read_table(spark, root, "price_list"), f"{work}/orders", f"{work}/_checkpoint"
+    ))
+    return stored_orders.current_orders(spark, f"{work}/orders")
+
+
+def stream_hourly_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and revenue per client city and hour, from the clients' messages as they arrive."""
+    apply_settings(spark)
+    work = shared_dir(spark, "stream-hourly-intake")
+    messages = streams.table_stream(spark, table_path(root, "line_messages"), "line_messages")
+    _run(streams.stream_hourly_intake(
+        messages,
+        lambda: read_table(spark, root, "lab_clients"),
+        lambda: read_table(spark, root, "price_list"),
+        work,
+        f"{work}/_checkpoint",
+    ))
+    return streams.current_hourly_intake(spark, work)
 
 
 def stream_client_spend(spark: SparkSession, root: str) -> DataFrame:

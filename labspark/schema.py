@@ -129,6 +129,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("text_value", STR),
         ("reported_at", NTZ),
     ),
+    "order_patients": _struct(("order_id", LONG), ("patient_id", LONG)),
+    "line_messages": _struct(
+        ("message_id", LONG),
+        ("order_id", LONG),
+        ("client_code", STR),
+        ("sent_at", NTZ),
+        ("services", T.ArrayType(STR)),
+    ),
 }
 
 # Tables loaded and validated together by the catalogue load.

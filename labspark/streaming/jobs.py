@@ -1,15 +1,14 @@
-"""Streaming jobs over order lines, orders and results.
+"""Streaming jobs over order lines, messages, orders and results.
 
 Two exactly-once patterns are used:
 
-* **Idempotent partials** (costs, spend, daily totals, quarantine).  Each
+* **Idempotent partials** (intake, spend, daily totals, quarantine).  Each
   micro-batch is reduced to small partial totals and written with overwrite
   to its own ``batch_id=N`` folder.  A batch that Spark replays after a
   failure rewrites the same folder, so it is counted once; the checkpoint
   makes a restart continue after the last completed batch.  The current
-  state is the base table combined with the sum of all partials, so no
-  state store grows with the data, which matters because nothing ever
-  closes an order to new lines or a day to late orders.  Because partials
+  state is the base table combined with the sum of all partials, because
+  nothing ever closes an hour or a day to late arrivals.  Because partials
   are additive, :func:`compact_partials` can fold all completed batches into
   one base table at any time, keeping reads fast on a long-running stream.
 * **File sink** (result flags).  Flags depend on one result only, so the
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labspark.functions import calendar_day
-from labspark.operators.pricing import apply_line_totals, order_line_totals, price_lines
+from labspark.operators.pricing import price_lines
 from labspark.operators.results import FLAG_COLUMNS, judge_results
 from labspark.schema import SCHEMAS
 from labspark.sources.ingest import line_checks
@@ -56,10 +55,10 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigg
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = path.rstrip("/")
-    name = path.rsplit("/", 1)[-1]
-    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
-        return reader.option("pathGlobFilter", name).parquet(path.rsplit("/", 1)[0])
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile():
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
@@ -119,28 +118,53 @@ def compact_partials(spark: SparkSession, out: str, schema: str, keys: list[str]
     return int(last)
 
 
-# --- order costs -----------------------------------------------------------------
+# --- hourly intake ---------------------------------------------------------------
 
-ORDER_PARTIAL = "order_id bigint, n_lines bigint, n_unpriced bigint, line_sum decimal(20,2)"
+INTAKE_PARTIAL = (
+    "city string, hour timestamp_ntz, n_messages bigint, n_lines bigint, n_unpriced bigint, revenue decimal(20,2)"
+)
 
 
-def stream_order_cost(
-    lines: DataFrame, prices: Source, out: str, checkpoint: str, available_now: bool = True
+def stream_hourly_intake(
+    messages: DataFrame, clients: Source, prices: Source, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Price arriving order lines and record per-order totals for :func:`current_orders`."""
+    """Per client city and hour of sending: messages, lines and revenue, for :func:`current_hourly_intake`.
+
+    A message that is sent again counts once, however much later the copy
+    arrives: the ids seen so far are the stream's own state, kept by hash of the
+    id in as many parts as the session has shuffle partitions and stored with
+    the checkpoint.  Late messages add to their hour whenever they arrive.
+    Messages without a time are left out.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals = order_line_totals(batch, _current(prices))
-        _write_partial(totals.select("order_id", "n_lines", "n_unpriced", F.col("line_sum").cast("decimal(20,2)")),
-                       out, batch_id)
+        cities = _current(clients).select(F.col("code").alias("client_code"), F.col("citi").alias("city"))
+        lines = batch.select(
+            "client_code",
+            F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("hour"),
+            F.posexplode_outer("services").alias("place", "order_service"),
+        )
+        is_line = F.col("place").isNotNull()
+        intake = (
+            price_lines(lines, _current(prices))
+            .join(cities, "client_code", "left")
+            .groupBy("city", "hour")
+            .agg(
+                F.count_if(~is_line | (F.col("place") == 0)).alias("n_messages"),
+                F.count("place").alias("n_lines"),
+                F.count_if(is_line & F.col("cost").isNull()).alias("n_unpriced"),
+                F.sum(F.when(is_line, F.col("cost"))).cast("decimal(20,2)").alias("revenue"),
+            )
+        )
+        _write_partial(intake, out, batch_id)
 
-    return _start(lines, handle, checkpoint, available_now)
+    once = messages.where(F.col("sent_at").isNotNull()).dropDuplicates(["message_id"])
+    return _start(once, handle, checkpoint, available_now)
 
 
-def current_orders(spark: SparkSession, orders: DataFrame, out: str) -> DataFrame:
-    """The orders as they stand: the starting orders plus every line charged so far."""
-    merged = merged_partials(spark, out, ORDER_PARTIAL, ["order_id"])
-    return apply_line_totals(orders, merged).drop("n_lines")
+def current_hourly_intake(spark: SparkSession, out: str) -> DataFrame:
+    """Per city and hour: messages, lines, unpriced lines and revenue so far."""
+    return merged_partials(spark, out, INTAKE_PARTIAL, ["city", "hour"])
 
 
 # --- client spend ----------------------------------------------------------------
@@ -263,3 +287,13 @@ GROUP BY l.client_code"""
 DAILY_CLIENT_ORDERS_SQL = """SELECT client_code, CAST(created_at AS DATE) AS day, count(*) AS n_orders,
   CAST(sum(order_cost) AS DECIMAL(20,2)) AS total_cost
 FROM lab_orders WHERE created_at IS NOT NULL GROUP BY 1, 2"""
+
+HOURLY_INTAKE_SQL = """WITH prices AS (SELECT DISTINCT client_code, service_code, cost FROM price_list),
+messages AS (SELECT DISTINCT message_id, client_code, date_trunc('hour', sent_at) AS hour, services
+  FROM line_messages WHERE sent_at IS NOT NULL),
+lines AS (SELECT message_id, client_code, unnest(services) AS service FROM messages),
+priced AS (SELECT l.message_id, count(*) AS n_lines, count(*) - count(p.cost) AS n_unpriced, sum(p.cost) AS revenue
+  FROM lines l LEFT JOIN prices p ON p.client_code = l.client_code AND p.service_code = l.service GROUP BY 1)
+SELECT c.citi AS city, m.hour, count(*) AS n_messages, CAST(coalesce(sum(n_lines), 0) AS BIGINT) AS n_lines,
+  CAST(coalesce(sum(n_unpriced), 0) AS BIGINT) AS n_unpriced, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue
+FROM messages m LEFT JOIN priced USING (message_id) LEFT JOIN lab_clients c ON c.code = m.client_code GROUP BY 1, 2"""

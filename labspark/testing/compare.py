@@ -17,6 +17,7 @@ import duckdb
 LAB_TABLES = (
     "cities", "analyzers", "lab_tests", "ref_ranges", "test_sets", "services", "service_sets",
     "lab_clients", "price_list", "lab_orders", "order_lines", "test_results",
+    "order_patients", "line_messages",
 )
 
 
