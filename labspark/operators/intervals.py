@@ -17,8 +17,10 @@ lost block is recomputed from the scan.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +28,7 @@ from labspark.session import shared_dir
 
 MIN_VALUES = 20
 Z_95 = 1.96
+SENTINEL = Decimal("99999.0000")
 CUTOFF_SD = 3.0
 
 _COND = T.StructType([T.StructField("m", T.DoubleType()), T.StructField("s", T.DoubleType())])
@@ -114,3 +117,40 @@ def trimmed_reference_intervals(
         (F.col("m") - F.lit(Z_95) * F.col("s")).alias("lower"),
         (F.col("m") + F.lit(Z_95) * F.col("s")).alias("upper"),
     )
+
+
+def provisional_ranges(
+    lab_tests: DataFrame, ref_ranges: DataFrame, test_results: DataFrame, least_values: int = 40
+) -> DataFrame:
+    """The middle 95% of the reported values of every test that has no normal range at all.
+
+    One row (``test_keycode``, ``value_from``, ``value_to``) for each such test
+    with at least ``least_values`` values.  Both bounds are exact: the values of
+    a test are counted per distinct value, and the bound is the first at which
+    the running count reaches its share.
+    """
+    without = lab_tests.join(ref_ranges.select(F.col("test_keycode").alias("test_key")), "test_key", "left_anti")
+    values = test_results.where(F.col("value").isNotNull() & (F.col("value") != F.lit(SENTINEL)))
+    counts = values.join(without.select("test_key"), "test_key", "left_semi").groupBy("test_key", "value").agg(F.count("*").alias("n"))
+    test = Window.partitionBy("test_key")
+    running = counts.withColumn("upto", F.sum("n").over(test.orderBy("value"))).withColumn("total", F.sum("n").over(test))
+    return (
+        running.where(F.col("total") >= least_values)
+        .groupBy(F.col("test_key").alias("test_keycode"))
+        .agg(
+            F.min(F.when(40 * F.col("upto") >= F.col("total"), F.col("value"))).alias("value_from"),
+            F.min(F.when(40 * F.col("upto") >= 39 * F.col("total"), F.col("value"))).alias("value_to"),
+        )
+    )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+PROVISIONAL_RANGES_SQL = """WITH v AS (SELECT test_key, value FROM test_results
+  WHERE value IS NOT NULL AND value <> 99999 AND test_key IN (SELECT test_key FROM lab_tests)
+    AND test_key NOT IN (SELECT test_keycode FROM ref_ranges WHERE test_keycode IS NOT NULL)),
+ranges AS (SELECT test_key, quantile_disc(value, 0.025) AS value_from, quantile_disc(value, 0.975) AS value_to
+  FROM v GROUP BY 1 HAVING count(*) >= 40)
+SELECT (SELECT max(id) FROM ref_ranges) + row_number() OVER (ORDER BY test_key) AS id, test_key AS test_keycode,
+  CAST(NULL AS BIGINT) AS age_from, CAST(NULL AS BIGINT) AS age_to, 'joint' AS sex, value_from, value_to,
+  CAST(NULL AS VARCHAR) AS text_referens, TIMESTAMP '2027-01-01 00:00:00' AS date_from, CAST(NULL AS DATE) AS date_to
+FROM ranges"""

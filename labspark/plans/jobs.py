@@ -17,7 +17,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labspark.operators import billing, catalog, intervals, planning, pricing, quality, reports, results, sketches
+from labspark.operators import (
+    billing,
+    catalog,
+    demand,
+    intervals,
+    patients,
+    planning,
+    price_gaps,
+    pricing,
+    quality,
+    reports,
+    results,
+    sketches,
+)
 from labspark.plans import loading
 from labspark.plans.views import register_views as _register_views
 from labspark.plans.views import view_sizes
@@ -448,6 +461,57 @@ def ingest_order_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def provisional_ranges(
+    spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime | str | None = None
+) -> DataFrame:
+    """Insert a range from the reported values for every test without one; returns the ranges added at ``out``.
+
+    A second run with the same ``out`` finds these ranges and adds nothing.
+    """
+    tests, ranges, res = _tables(spark, root, "lab_tests", "ref_ranges", "test_results")
+    out = out or shared_dir(spark, "provisional-ranges")
+    missing = intervals.provisional_ranges(tests, ingest.with_appended(ranges, out, "ref_ranges"), res)
+    tables = {"ref_ranges": ranges, "lab_tests": tests}
+    refused = ingest.insert_rows(missing, "ref_ranges", tables, out, as_of=as_of, order_by=["test_keycode"])
+    if not refused.isEmpty():
+        raise ValueError("a provisional range breaks a constraint of the normal ranges")
+    return sinks.read_published(spark, out, "ref_ranges", SCHEMAS["ref_ranges"])
+
+
+# --- demand, patients and price gaps ---------------------------------------------
+
+
+def services_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    (lines,) = _tables(spark, root, "order_lines")
+    return demand.services_ordered_together(lines)
+
+
+def analyzer_outage_impact(spark: SparkSession, root: str) -> DataFrame:
+    names = ("order_lines", "lab_clients", "service_sets", "test_sets", "analyzers")
+    return demand.analyzer_outage_impact(*_tables(spark, root, *names))
+
+
+def tube_demand(spark: SparkSession, root: str) -> DataFrame:
+    return demand.tube_demand(*_tables(spark, root, "order_lines", "lab_orders", "lab_clients", "services"))
+
+
+def patient_delta_check(spark: SparkSession, root: str) -> DataFrame:
+    return patients.patient_delta_check(*_tables(spark, root, "test_results", "order_patients"))
+
+
+def order_reports(spark: SparkSession, root: str) -> DataFrame:
+    tables = _tables(spark, root, "test_results", "ref_ranges", "lab_tests", "test_sets")
+    return patients.order_reports(order_worklist(spark, root), *tables)
+
+
+def suggest_missing_prices(spark: SparkSession, root: str) -> DataFrame:
+    return price_gaps.suggest_missing_prices(*_tables(spark, root, "order_lines", "price_list", "services"))
+
+
+def recover_unpriced_lines(spark: SparkSession, root: str) -> DataFrame:
+    return price_gaps.recover_unpriced_lines(*_tables(spark, root, "order_lines", "price_list"))
+
+
 # --- streams -------------------------------------------------------------------
 
 

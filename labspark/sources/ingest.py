@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labspark.functions import query_time
-from labspark.schema import BYTE, MONEY, SCHEMAS
-from labspark.sources.sinks import publish
+from labspark.functions import adjust_money, instant, query_time
+from labspark.schema import BYTE, MONEY, PRIMARY_KEYS, SCHEMAS, UNIQUE
+from labspark.sources.sinks import publish, read_published, read_version
 
 LINE_FAULTS = ("null_service", "unknown_service", "unknown_order", "unknown_client")
 
@@ -34,13 +36,18 @@ def order_defaults(as_of: dt.datetime | str | None = None) -> dict[str, F.Column
 
 
 def apply_defaults(
-    batch: DataFrame, table: str, defaults: Mapping[str, F.Column], columns: Sequence[str] | None = None
+    batch: DataFrame,
+    table: str,
+    defaults: Mapping[str, F.Column],
+    columns: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give ``batch`` the full column list of ``table``.
 
     Columns the batch omits get their default, or NULL when the table
     declares none; columns present are cast to the declared type and copied,
     explicit NULLs included.  Column order in the batch does not matter.
+    Columns to ``keep`` beside the table's own stay as they are.
     """
     schema = SCHEMAS[table]
     present = set(batch.columns)
@@ -54,7 +61,7 @@ def apply_defaults(
             out.append(defaults[field.name].cast(field.dataType).alias(field.name))
         else:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return batch.select(*out)
+    return batch.select(*out, *keep)
 
 
 def apply_order_defaults(
@@ -179,36 +186,43 @@ def ingest_order_batch(
     return faults
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+#: The tables whose rows the store numbers itself, with the numbered column.
+NUMBERED = {"lab_orders": "id", "ref_ranges": "id"}
 
-LINE_FAULTS_SQL = """WITH checked AS (
-  SELECT l.order_id, l.client_code, l.order_service, [
-    CASE WHEN l.order_service IS NULL THEN 'null_service' END,
-    CASE WHEN l.order_service IS NOT NULL AND s.code IS NULL THEN 'unknown_service' END,
-    CASE WHEN o.id IS NULL THEN 'unknown_order' END,
-    CASE WHEN c.code IS NULL THEN 'unknown_client' END] AS faults
-  FROM order_lines l
-  LEFT JOIN (SELECT DISTINCT code FROM services) s ON s.code = l.order_service
-  LEFT JOIN (SELECT DISTINCT id FROM lab_orders) o ON o.id = l.order_id
-  LEFT JOIN (SELECT DISTINCT code FROM lab_clients) c ON c.code = l.client_code)
-SELECT order_id, client_code, order_service, fault
-FROM (SELECT order_id, client_code, order_service, unnest(faults) AS fault FROM checked)
-WHERE fault IS NOT NULL"""
 
-APPLY_ORDER_DEFAULTS_SQL = """SELECT id, client_code, CAST(0 AS DECIMAL(10,2)) AS order_cost, CAST(0 AS TINYINT) AS status,
-  TIMESTAMP '2027-01-01 00:00:00' AS created_at
-FROM lab_orders"""
+def table_defaults(table: str, as_of: dt.datetime | str | None = None) -> dict[str, F.Column]:
+    """What a new row of ``table`` has in columns that it omits: valid from ``as_of``, no laboratory, both sexes."""
+    own = {"date_from": instant(as_of), "laboratory": F.lit(0), "sex": F.lit("joint")}
+    if table == "lab_orders":
+        return order_defaults(as_of)
+    return {} if table == "test_results" else {name: own[name] for name in SCHEMAS[table].fieldNames() if name in own}
 
-ASSIGN_ORDER_IDS_SQL = """SELECT id AS old_id, row_number() OVER (ORDER BY created_at ASC NULLS LAST, id ASC) AS new_id
-FROM lab_orders"""
 
+def with_appended(stored: DataFrame, out: str, table: str) -> DataFrame:
+    """The ``stored`` rows of ``table`` together with all that were appended at ``out``."""
+    try:
+        added = read_published(stored.sparkSession, out, table, SCHEMAS[table])
+    except FileNotFoundError:
+        return stored
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return stored
+    return stored.unionByName(added.select(*stored.columns))
+
+
+def next_id(rows: DataFrame, column: str = "id") -> int:
+    """The number after the highest in ``column``; 1 for an empty table."""
+    return (rows.agg(F.max(column)).first()[0] or 0) + 1
 
-def table_defaults(table: str) -> dict[str, F.Column]:
-    """What a new row of ``table`` has in columns that it omits: valid from now, no laboratory, both sexes."""
-    own = {"date_from": F.current_timestamp(), "laboratory": F.lit(0), "sex": F.lit("joint")}
-    if table == "lab_orders":
-        return order_defaults()
-    return {} if table == "test_results" else {name: own[name] for name in SCHEMAS[table].fieldNames() if name in own}
+
+def sharing_a_key(stored: DataFrame, batch: DataFrame, table: str) -> DataFrame:
+    """The stored rows that have a declared key in common with ``batch``; all rows where a key lies in a list column."""
+    keys = [*UNIQUE.get(table, ()), *([PRIMARY_KEYS[table]] if table in PRIMARY_KEYS else [])]
+    if any("[]" in column for key in keys for column in key):
+        return stored
+    found = [stored.join(batch.select(*key).distinct(), list(key), "left_semi").select(*stored.columns) for key in keys]
+    return reduce(DataFrame.unionByName, found) if found else stored.where(F.lit(False))
 
 
 def insert_rows(
@@ -217,23 +231,120 @@ def insert_rows(
     tables: Mapping[str, DataFrame],
     out: str,
     defaults: Mapping[str, F.Column] | None = None,
+    as_of: dt.datetime | str | None = None,
+    order_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append ``batch`` to ``table`` at ``out`` only when none of its rows breaks a declared constraint.
 
     The batch may carry any subset of the table's columns in any order;
-    omitted columns get ``defaults``, else the table's own default (or NULL).  Keys are checked over the
-    rows in force (``tables[table]``) and the batch together, and references
+    omitted columns get ``defaults``, else the table's own default as of
+    ``as_of`` (or NULL).  Where the store numbers a table's rows and the batch
+    omits the number, ids continue after the highest without gaps, in the order
+    of ``order_by`` (by default, of all its columns).  The rows in force are
+    ``tables[table]`` and all that were appended at ``out``; of these, only rows
+    that share a key with the batch are checked again.  References are checked
     against the other ``tables``.  Returns the batch rows that break a
     constraint; when it is empty, the batch was appended.
     """
     from labspark.operators.quality import row_verdicts
 
-    typed = apply_defaults(batch, table, {**table_defaults(table), **(defaults or {})})
-    combined = dict(tables)
-    current = tables.get(table)
-    marked = typed.withColumn("_new", F.lit(True))
-    combined[table] = marked if current is None else current.withColumn("_new", F.lit(False)).unionByName(marked)
-    rejected = row_verdicts(combined, table).where(F.col("_new") & F.col("_bad")).select(*typed.columns)
+    spark, number = batch.sparkSession, NUMBERED.get(table)
+    current = with_appended(tables.get(table, spark.createDataFrame([], SCHEMAS[table])), out, table)
+    if number and number not in batch.columns:
+        order = [F.col(c) for c in order_by or batch.columns]
+        batch = assign_ids(batch, order, start=next_id(current, number), id_column=number)
+    typed = apply_defaults(batch, table, {**table_defaults(table, as_of), **(defaults or {})})
+    checked = sharing_a_key(current, typed, table).withColumn("_new", F.lit(False)).unionByName(typed.withColumn("_new", F.lit(True)))
+    rejected = row_verdicts({**tables, table: checked}, table).where(F.col("_new") & F.col("_bad")).select(*typed.columns)
     if rejected.isEmpty():
         publish({table: typed}, out, mode="append")
     return rejected
+
+
+def place_orders(
+    batch: DataFrame,
+    lines: DataFrame,
+    orders: DataFrame,
+    clients: DataFrame,
+    services: DataFrame,
+    price_list: DataFrame,
+    out: str,
+    as_of: dt.datetime | str | None = None,
+) -> DataFrame:
+    """Place new orders that name only their client; returns those that were accepted.
+
+    ``batch`` has ``source_id``, the sender's own number of an order, and
+    ``client_code``; the ``order_id`` of ``lines`` is that source id.  An order
+    is refused whole when it or one of its lines names an unknown client, or a
+    line names no service or an unknown one.  The others are numbered after the
+    highest id in ``orders`` and at ``out``, in order of ``source_id``, get the
+    defaults of new orders and cost what their lines do (NULL when one has no
+    price).
+
+    Orders, lines (with their order's new id) and refused orders (with the
+    ``reasons``) are appended at ``out`` in one commit, so a later batch
+    continues the numbering, and a failed one leaves nothing behind.
+    """
+    from labspark.operators.pricing import price_lines
+
+    known_services = services.select(F.col("code").alias("order_service"), F.lit(True).alias("sold")).distinct()
+    known_clients = clients.select(F.col("code").alias("client_code"), F.lit(True).alias("known")).distinct()
+    priced = price_lines(lines.select("order_id", "client_code", "order_service"), price_list)
+    per_order = (
+        priced.join(known_services, "order_service", "left")
+        .join(known_clients, "client_code", "left")
+        .groupBy(F.col("order_id").alias("source_id"))
+        .agg(
+            F.count_if(F.col("cost").isNull()).alias("n_unpriced"),
+            F.sum("cost").alias("line_sum"),
+            F.count_if(F.col("known").isNull()).alias("n_unknown_clients"),
+            F.count_if(F.col("order_service").isNull()).alias("n_null_services"),
+            F.count_if(F.col("order_service").isNotNull() & F.col("sold").isNull()).alias("n_unknown_services"),
+        )
+    )
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("known").isNull() | (F.col("n_unknown_clients") > 0), "unknown_client"),
+            F.when(F.col("n_null_services") > 0, "null_service"),
+            F.when(F.col("n_unknown_services") > 0, "unknown_service"),
+        )
+    )
+    cost = F.when(F.coalesce("n_unpriced", F.lit(0)) == 0, adjust_money(F.lit(0).cast(MONEY), F.coalesce("line_sum", F.lit(0))))
+    judged = (
+        batch.join(known_clients, "client_code", "left")
+        .join(per_order, "source_id", "left")
+        .select("source_id", "client_code", cost.alias("order_cost"), reasons.alias("reasons"))
+        .checkpoint()
+    )
+    start = next_id(with_appended(orders, out, "lab_orders"))
+    numbered = assign_ids(judged.where(F.size("reasons") == 0).drop("reasons"), [F.col("source_id")], start, "id")
+    placed = apply_defaults(numbered, "lab_orders", order_defaults(as_of), keep=["source_id"])
+    ids = numbered.select("id", F.col("source_id").alias("order_id"))
+    new_lines = lines.join(ids, "order_id").select(F.col("id").alias("order_id"), "client_code", "order_service")
+    refused = judged.where(F.size("reasons") > 0).select("source_id", "client_code", "reasons")
+    version = publish({"lab_orders": placed, "order_lines": new_lines, "refused_orders": refused}, out, mode="append")
+    return read_version(batch.sparkSession, out, version, "lab_orders")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+LINE_FAULTS_SQL = """WITH checked AS (
+  SELECT l.order_id, l.client_code, l.order_service, [
+    CASE WHEN l.order_service IS NULL THEN 'null_service' END,
+    CASE WHEN l.order_service IS NOT NULL AND s.code IS NULL THEN 'unknown_service' END,
+    CASE WHEN o.id IS NULL THEN 'unknown_order' END,
+    CASE WHEN c.code IS NULL THEN 'unknown_client' END] AS faults
+  FROM order_lines l
+  LEFT JOIN (SELECT DISTINCT code FROM services) s ON s.code = l.order_service
+  LEFT JOIN (SELECT DISTINCT id FROM lab_orders) o ON o.id = l.order_id
+  LEFT JOIN (SELECT DISTINCT code FROM lab_clients) c ON c.code = l.client_code)
+SELECT order_id, client_code, order_service, fault
+FROM (SELECT order_id, client_code, order_service, unnest(faults) AS fault FROM checked)
+WHERE fault IS NOT NULL"""
+
+APPLY_ORDER_DEFAULTS_SQL = """SELECT id, client_code, CAST(0 AS DECIMAL(10,2)) AS order_cost, CAST(0 AS TINYINT) AS status,
+  TIMESTAMP '2027-01-01 00:00:00' AS created_at
+FROM lab_orders"""
+
+ASSIGN_ORDER_IDS_SQL = """SELECT id AS old_id, row_number() OVER (ORDER BY created_at ASC NULLS LAST, id ASC) AS new_id
+FROM lab_orders"""
