@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labspark.functions import query_time
 from labspark.operators.catalog import WORKLIST_CTE
 from labspark.operators.intervals import SENTINEL
-from labspark.operators.results import JUDGED_CTE, judge_results
+from labspark.operators.results import JUDGED_CTE, JUDGED_OUTSIDE, judge_results
 
 
 def latest_results(test_results: DataFrame) -> DataFrame:
@@ -46,6 +48,42 @@ def patient_delta_check(test_results: DataFrame, order_patients: DataFrame, max_
     )
 
 
+def patients_to_recall(
+    test_results: DataFrame,
+    order_patients: DataFrame,
+    orders: DataFrame,
+    ref_ranges: DataFrame,
+    lab_tests: DataFrame,
+    as_of: dt.datetime | str | None = None,
+    days: int = 90,
+) -> DataFrame:
+    """Patients whose last result of a test was outside normal and lies at least ``days`` back.
+
+    ``n_in_a_row`` counts the results outside normal since the last normal one.
+    Results after ``as_of``, pending ones and those that could not be judged do
+    not count.  ``client_code`` is the clinic that sent the last order.
+    """
+    judged = judge_results(test_results, ref_ranges, lab_tests).where(
+        F.col("flag").isin("normal", *JUDGED_OUTSIDE)
+        & ~F.col("value").eqNullSafe(F.lit(SENTINEL))
+        & (F.col("reported_at") < query_time(as_of))
+    )
+    backwards = Window.partitionBy("patient_id", "test_key").orderBy(F.desc("reported_at"), F.desc("result_id"))
+    normal_since = F.count_if(F.col("flag") == "normal").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    clinics = orders.select(F.col("id").alias("order_id"), "client_code")
+    return (
+        judged.join(order_patients.where(F.col("patient_id").isNotNull()), "order_id")
+        .withColumn("normal_since", normal_since)
+        .where(F.col("normal_since") == 0)
+        .groupBy("patient_id", "test_key")
+        .agg(F.max(F.struct("reported_at", "result_id", "flag", "order_id")).alias("last"), F.count("*").alias("n_in_a_row"))
+        .where(F.col("last.reported_at") <= query_time(as_of) - F.expr(f"INTERVAL '{days}' DAY"))
+        .select("patient_id", "test_key", "last.*", "n_in_a_row")
+        .join(clinics, "order_id", "left")
+        .select("patient_id", "test_key", "result_id", "flag", "reported_at", "client_code", "n_in_a_row")
+    )
+
+
 def order_reports(
     worklist: DataFrame, test_results: DataFrame, ref_ranges: DataFrame, lab_tests: DataFrame, test_sets: DataFrame
 ) -> DataFrame:
@@ -92,3 +130,15 @@ SELECT coalesce(p.order_id, c.order_id) AS order_id, p.set_key, s.name AS set_na
   coalesce(c.flag, 'pending') AS flag, c.reported_at
 FROM planned p FULL JOIN counted c ON c.order_id = p.order_id AND c.test_key = p.test_key
 LEFT JOIN test_sets s ON s.keycode = p.set_key LEFT JOIN lab_tests n ON n.test_key = coalesce(p.test_key, c.test_key)"""
+
+PATIENTS_TO_RECALL_SQL = f"""WITH {JUDGED_CTE},
+counted AS (SELECT p.patient_id, j.test_key, j.result_id, j.flag, t.reported_at, j.order_id
+  FROM judged j JOIN test_results t USING (result_id) JOIN order_patients p ON p.order_id = j.order_id
+  WHERE j.flag IN ('low', 'high', 'abnormal', 'normal') AND t.value IS DISTINCT FROM 99999
+    AND t.reported_at < TIMESTAMP '2027-01-01' AND p.patient_id IS NOT NULL),
+ordered AS (SELECT *, row_number() OVER w AS back, count(*) FILTER (flag = 'normal') OVER w AS normal_since
+  FROM counted WINDOW w AS (PARTITION BY patient_id, test_key ORDER BY reported_at DESC, result_id DESC ROWS UNBOUNDED PRECEDING)),
+rows_since AS (SELECT patient_id, test_key, count(*) AS n_in_a_row FROM ordered WHERE normal_since = 0 GROUP BY 1, 2)
+SELECT o.patient_id, o.test_key, o.result_id, o.flag, o.reported_at, l.client_code, s.n_in_a_row
+FROM ordered o JOIN rows_since s ON s.patient_id = o.patient_id AND s.test_key = o.test_key LEFT JOIN lab_orders l ON l.id = o.order_id
+WHERE o.back = 1 AND o.flag <> 'normal' AND o.reported_at <= TIMESTAMP '2027-01-01' - INTERVAL 90 DAY"""

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from labspark.operators import (
+    accounts,
     billing,
     catalog,
     demand,
@@ -31,7 +32,7 @@ from labspark.operators import (
     results,
     sketches,
 )
-from labspark.plans import loading
+from labspark.plans import closing, loading
 from labspark.plans.views import register_views as _register_views
 from labspark.plans.views import view_sizes
 from labspark.schema import SCHEMAS
@@ -478,6 +479,18 @@ def provisional_ranges(
     return sinks.read_published(spark, out, "ref_ranges", SCHEMAS["ref_ranges"])
 
 
+def monthly_billing(spark: SparkSession, root: str, out: str | None = None, last_month: str = "2026-12") -> DataFrame:
+    """Close the months up to ``last_month``; a later run with the same ``out`` goes on after the last closed one."""
+    (clients,) = _tables(spark, root, "lab_clients")
+    return closing.close_months(clients, increment_order_cost(spark, root), out or shared_dir(spark, "monthly-billing"), last_month)
+
+
+def merge_duplicate_clients(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge clients entered more than once and publish the four tables that name them."""
+    tables = _tables(spark, root, "lab_clients", "lab_orders", "order_lines", "price_list")
+    return accounts.merge_duplicate_clients(*tables, out or output_root(spark, "merged-clients"))
+
+
 # --- demand, patients and price gaps ---------------------------------------------
 
 
@@ -499,6 +512,11 @@ def patient_delta_check(spark: SparkSession, root: str) -> DataFrame:
     return patients.patient_delta_check(*_tables(spark, root, "test_results", "order_patients"))
 
 
+def patients_to_recall(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    names = ("test_results", "order_patients", "lab_orders", "ref_ranges", "lab_tests")
+    return patients.patients_to_recall(*_tables(spark, root, *names), as_of=as_of)
+
+
 def order_reports(spark: SparkSession, root: str) -> DataFrame:
     tables = _tables(spark, root, "test_results", "ref_ranges", "lab_tests", "test_sets")
     return patients.order_reports(order_worklist(spark, root), *tables)

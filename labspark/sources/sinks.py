@@ -37,14 +37,15 @@ def _new_version() -> str:
     return f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(tables: Mapping[str, DataFrame], root: str, mode: str = "replace") -> str:
+def publish(tables: Mapping[str, DataFrame], root: str, mode: str | Mapping[str, str] = "replace") -> str:
     """Write ``tables`` as one new version below ``root`` and commit them together.
 
     ``mode`` is ``"replace"`` (the version becomes the table) or ``"append"``
-    (the version adds rows to the table).  Returns the version name.  The
+    (the version adds rows to the table), for all tables or one for each.  Returns the version name.  The
     commit records are written only after every table is written completely.
     """
-    if mode not in ("replace", "append"):
+    modes = {name: mode if isinstance(mode, str) else mode[name] for name in tables}
+    if not {"replace", "append"}.issuperset(modes.values()):
         raise ValueError(f"unknown publish mode {mode!r}")
     if not tables:
         raise ValueError("nothing to publish")
@@ -54,7 +55,7 @@ def publish(tables: Mapping[str, DataFrame], root: str, mode: str = "replace") -
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
     committed = time.time_ns()
-    records = spark.createDataFrame([(name, version, committed, mode) for name in tables], schema=COMMIT_SCHEMA)
+    records = spark.createDataFrame([(name, version, committed, modes[name]) for name in tables], schema=COMMIT_SCHEMA)
     records.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
     return version
 
