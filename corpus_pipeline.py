@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labspark.llm import tables
 from labspark.llm.decontamination import contamination
-from labspark.llm.mixing import curriculum
+from labspark.llm.mixing import curriculum, word_count
 from labspark.llm.near_duplicates import near_duplicates
 from labspark.llm.sharding import shards_in_order
 from labspark.llm.toxicity import learn, score
@@ -37,14 +37,20 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix reads it.
+    """The stored documents in training order, each as often as the mix reads it.
 
     The one document of a source at which its target is reached stays whole.
-    Documents without words are kept once, at the end.
+    Documents without words are kept once, at the end.  The mix is worked out
+    on sizes alone, one narrow row for each stored row; only then do the texts
+    move, once to their positions and once into order.
     """
-    mix = curriculum(docs, columns=docs.columns)
+    row = [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    sizes = tables.stored(docs.select("doc_id", "source", word_count("text").alias("size"), *row), "document-sizes")
+    mix = curriculum(sizes, columns=["_file", "_row"], size=F.col("size"))
     times = F.when(F.col("size") == 0, F.array(F.lit(1.0))).otherwise(F.col("positions"))
-    read = mix.select("document", F.explode(times).alias("position"))
+    positions = tables.stored(mix.select("document.*", times.alias("_times")).where(F.size("_times") > 0), "positions")
+    whole = docs.select(tables.packed(docs, docs.columns).alias("document"), *row)
+    read = whole.join(positions, ["_file", "_row"]).select("document", F.explode("_times").alias("position"))
     return read.repartitionByRange("position").sortWithinPartitions("position").select("document.*")
 
 

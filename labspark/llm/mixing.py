@@ -73,11 +73,12 @@ def curriculum(
     slopes: Sequence[float] = (-0.5, 0.0, 0.5),
     columns: Sequence[str] = (),
     buckets: int = 1024,
+    size: F.Column | None = None,
 ) -> DataFrame:
     """Decide how many words of each document a mix takes, and when in training.
 
-    ``documents`` has ``doc_id``, ``source`` and ``text``.  Sources in code-point
-    order (a null source is one more, last) take the ``weights`` and ``slopes``
+    ``documents`` has ``doc_id``, ``source`` and ``text``, or instead of the text
+    a ``size``, the number of words.  Sources in code-point order (a null source is one more, last) take the ``weights`` and ``slopes``
     in turn; a positive slope means that the source's weight rises during
     training.  Returns a row per input row: ``doc_id``, ``size``,
     ``source_size``, ``target``, ``taken`` (words, repeats counted),
@@ -93,7 +94,7 @@ def curriculum(
     handled by many tasks.
     """
     own = documents.select(
-        "doc_id", "source", word_count("text").alias("size"), tables.packed(documents, columns).alias("document")
+        "doc_id", "source", (word_count("text") if size is None else size).alias("size"), tables.packed(documents, columns).alias("document")
     )
     own = own.withColumn("_order", F.xxhash64("doc_id")).withColumn("_part", F.pmod("_order", F.lit(buckets)))
     parts = own.groupBy("source", "_part").agg(F.sum("size").alias("_size"))
