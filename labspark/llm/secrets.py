@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from labspark.llm import tables
 from labspark.llm.words import pieces
-from labspark.session import output_root
+from labspark.session import shared_dir
 
 
 class Rule(NamedTuple):
@@ -42,11 +42,12 @@ BASE = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18, "AKIA"),
     Rule("hex", r"[0-9a-f]+", 0, 16, "[0-9a-f]{16}"),
 )
+#: None of these may start inside a run of characters that it could also pass over, so a long run is read once.
 FURTHER = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*", 0, 30, "PRIVATE KEY-----"),
-    Rule("signed_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 0, 30, r"eyJ[\w-]+\.eyJ"),
+    Rule("signed_token", r"(?<![\w-])eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 0, 30, r"eyJ[\w-]+\.eyJ"),
     Rule("service_token", r"\b(?:gh[pousr]_|xox[abprs]-|sk_live_)[\w-]+", 0, 20, r"(gh[pousr]_|xox[abprs]-|sk_live_)"),
-    Rule("url_password", r"[a-z][a-z0-9+]*://[^\s/:@]+:([^\s/@]+)@", 1, 1, r"://[^\s/:@]+:[^\s/@]+@"),
+    Rule("url_password", r"(?<![a-z0-9+])[a-z0-9+]+://[^\s/:@]+:([^\s/@]+)@", 1, 1, r"://[^\s/:@]+:[^\s/@]+@"),
 )
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -113,12 +114,13 @@ def number(kind: str) -> F.Column:
     return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
 
 
-def scanned_documents(spark: SparkSession, root: str) -> DataFrame:
+def scanned_documents(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
     """The secrets in every document, with counts and a digest of those that the base rules find.
 
-    The ledger stays in the shared folder, so a later run scans only new texts.
+    Name a ``ledger`` folder to have a later run scan only new texts; without
+    one, every text is scanned.
     """
-    found = scan(tables.read(spark, root, "documents"), output_root(spark, "secret-ledger"))
+    found = scan(tables.read(spark, root, "documents"), ledger or shared_dir(spark, "secret-ledger"))
     base = F.filter("spans", lambda s: s["kind"].isin(*(rule.kind for rule in BASE)))
     counts = [number(rule.kind).alias(f"n_{rule.kind}") for rule in BASE]
     return found.select("document.doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
