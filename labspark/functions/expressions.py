@@ -62,15 +62,22 @@ def adjust_money(amount: Column | str, delta: Column | str) -> Column:
     return (_col(amount) + _col(delta)).cast(MONEY)
 
 
-def as_client_code(value: object) -> Column:
-    """A client code given as a number or text, as its decimal text."""
-    if isinstance(value, Column):
-        return value.cast(T.StringType())
+CLIENT_CODE_LENGTH = 10
+
+
+def client_code_text(value: object) -> str:
+    """A client code given as a number or text, as its text; a code that the tables cannot hold is an error."""
     if isinstance(value, bool):
         raise TypeError("a client code cannot be a boolean")
-    if isinstance(value, int):
-        return F.lit(str(value))
-    return F.lit(str(value))
+    text = str(value)
+    if len(text) > CLIENT_CODE_LENGTH:
+        raise ValueError(f"client code {text!r} has more than {CLIENT_CODE_LENGTH} characters")
+    return text
+
+
+def as_client_code(value: object) -> Column:
+    """A client code given as a number, text or column, as text."""
+    return value.cast(T.StringType()) if isinstance(value, Column) else F.lit(client_code_text(value))
 
 
 def set_members(column: Column | str) -> Column:

@@ -5,9 +5,10 @@ describe it (services, test sets, service-set bridge, analyzers) have a
 fixed size, whereas order lines grow without bound.  Everything that depends
 only on the catalogue is therefore resolved on the catalogue side first:
 :func:`service_routes` gives, for every (service, city), the tests it means
-there and where each can be performed.  Expanding order lines is then one
-join to the line's client city and one join to that small table, and Spark
-broadcasts both while they stay under its size threshold.
+there and where each can be performed, and stores it.  Expanding order lines
+is then one join to the line's client city and one join to that small table;
+Spark knows the size of both and broadcasts them while it is under its
+threshold, so the lines stay where they are.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labspark.functions import as_client_code
 from labspark.functions import set_members as split_set
 from labspark.operators.pricing import unique_prices
+from labspark.sources.sinks import stored
 
 
 def set_members(test_sets: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def client_price(price_list: DataFrame, services: DataFrame) -> DataFrame:
 
 def client_price_for(view: DataFrame, client_code: object = "1000") -> DataFrame:
     """One client's price list; a code given as a number is taken as its decimal text."""
-    return view.where(F.col("client_code") == F.lit(str(client_code)))
+    return view.where(F.col("client_code") == as_client_code(client_code))
 
 
 def set_references(test_sets: DataFrame, ref_ranges: DataFrame) -> DataFrame:
@@ -155,7 +158,9 @@ def service_routes(service_sets: DataFrame, test_sets: DataFrame, analyzers: Dat
 
     The first rule that holds wins: 'outsourced' when the set is outsourced
     for the city, 'local' when an analyzer in the city runs the test,
-    'remote' when any other analyzer runs it, otherwise 'unroutable'.
+    'remote' when any other analyzer runs it, otherwise 'unroutable'.  The
+    routes are stored and read back: Spark then sees how small they are and
+    brings them to the order lines, instead of shuffling the lines.
     """
     outsourced = outsourced_elements(test_sets).select("set_key", "city").distinct().withColumn("_out", F.lit(True))
     runs = analyzer_tests(analyzers)
@@ -167,13 +172,14 @@ def service_routes(service_sets: DataFrame, test_sets: DataFrame, analyzers: Dat
         .when(F.col("_remote"), F.lit("remote"))
         .otherwise(F.lit("unroutable"))
     )
-    return (
+    routes = (
         service_tests(service_sets, test_sets)
         .join(outsourced, ["set_key", "city"], "left")
         .join(local, ["test_key", "city"], "left")
         .join(remote, "test_key", "left")
         .select("service_code", "city", "set_key", "test_key", route.alias("route"))
     )
+    return stored(routes, "service-routes")
 
 
 def expand_lines(lines: DataFrame, clients: DataFrame, catalogue: DataFrame) -> DataFrame:

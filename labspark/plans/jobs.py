@@ -23,6 +23,7 @@ from labspark.operators import (
     catalog,
     demand,
     intervals,
+    labels,
     patients,
     planning,
     price_gaps,
@@ -127,6 +128,11 @@ def monthly_client_orders(spark: SparkSession, root: str, as_of: dt.datetime | s
     return reports.monthly_client_orders(orders, clients, as_of)
 
 
+def captioned_client_report(spark: SparkSession, root: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """:func:`monthly_client_orders` under the captions that its readers know."""
+    return labels.label_columns(monthly_client_orders(spark, root, as_of), labels.CLIENT_REPORT_LABELS)
+
+
 def recent_orders(spark: SparkSession, root: str) -> DataFrame:
     (orders,) = _tables(spark, root, "lab_orders")
     return reports.recent_orders(orders)

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labspark.session import shared_dir
+
 COMMITS = "_commits"
 COMMIT_SCHEMA = T.StructType(
     [
@@ -60,6 +62,13 @@ def publish(tables: Mapping[str, DataFrame], root: str, mode: str | Mapping[str,
     return version
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the session's shared folder and read back, so that Spark knows its true size when it plans joins."""
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def commits(spark: SparkSession, root: str) -> DataFrame:
     """All commit records below ``root``."""
     return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/{COMMITS}")

@@ -163,3 +163,9 @@ def test_month_layout_prunes_and_keeps_the_report(spark, small_root, scratch_dir
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_month" in plan
     assert sorted(map(tuple, report.collect())) == sorted(map(tuple, reports.monthly_client_orders(orders, clients, AS_OF).collect()))
+
+
+def test_a_client_code_that_no_table_can_hold_is_an_error(spark):
+    assert billing.selection(spark, [1000, "A-1"]).collect() == [("1000",), ("A-1",)]
+    with pytest.raises(ValueError, match="more than 10 characters"):
+        billing.selection(spark, ["12345678901"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from labspark.plans import jobs
@@ -38,18 +40,27 @@ def test_flags_do_not_shuffle_results(spark, small_root):
     assert "BroadcastHashJoin" in plan
 
 
-def test_price_lookup_broadcasts_only_under_its_bound(spark, small_root):
+@pytest.mark.parametrize("name", ["route_worklist", "outsourcer_volume"])
+def test_order_lines_are_not_shuffled_to_find_their_routes(spark, data_dir, name):
+    """In the final plan, which Spark settles while it runs, no shuffle lies between the lines' scan and the routes."""
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    plan = _plan(df)
+    final = plan[: plan.index("== Initial Plan ==")] if "== Initial Plan ==" in plan else plan
+    assert "isFinalPlan=true" in final
+    assert not re.search(r"hashpartitioning\((service_code|order_service|client_code)", final)
+
+
+def test_price_lookup_broadcasts_only_under_the_threshold(spark, small_root):
     from labspark.testing.compare import differences
 
     broadcast = jobs.price_lines(spark, small_root)
     assert "BroadcastHashJoin" in _plan(broadcast)
     rows = broadcast.collect()
-    spark.conf.set("labspark.broadcast.maxRows", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = jobs.price_lines(spark, small_root)
         assert "SortMergeJoin" in _plan(shuffled)
         assert differences(shuffled.collect(), rows) == ""
     finally:
-        spark.conf.unset("labspark.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
