@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labspark.operators import (
     accounts,
+    balance,
     billing,
     catalog,
     demand,
+    drift,
     intervals,
     labels,
     patients,
@@ -335,6 +337,10 @@ def trimmed_reference_intervals(spark: SparkSession, root: str) -> DataFrame:
     return intervals.trimmed_reference_intervals(spread(res))
 
 
+def result_drift_alarms(spark: SparkSession, root: str) -> DataFrame:
+    return drift.result_drift_alarms(*_tables(spark, root, "test_results"))
+
+
 # --- sketches ------------------------------------------------------------------
 
 
@@ -510,6 +516,14 @@ def analyzer_outage_impact(spark: SparkSession, root: str) -> DataFrame:
     return demand.analyzer_outage_impact(*_tables(spark, root, *names))
 
 
+def balance_analyzer_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish which analyzer runs how many of each city's tests per day, and return the load of each analyzer."""
+    *facts, analyzers = _tables(spark, root, "order_lines", "lab_orders", "lab_clients", "service_sets", "test_sets", "analyzers")
+    out = out or output_root(spark, "analyzer-plan")
+    version = sinks.publish({"analyzer_plan": balance.analyzer_plan(*facts, analyzers)}, out)
+    return balance.analyzer_loads(sinks.read_version(spark, out, version, "analyzer_plan"), analyzers)
+
+
 def tube_demand(spark: SparkSession, root: str) -> DataFrame:
     return demand.tube_demand(*_tables(spark, root, "order_lines", "lab_orders", "lab_clients", "services"))
 
