@@ -90,18 +90,42 @@ def order_reports(
     """Each order's report: every planned test with its latest result, normal range and flag, or 'pending'.
 
     ``worklist`` has a row for every test to perform.  A result that nobody
-    planned is reported too, without a set.
+    planned is reported too, without a set.  Tests and results are matched within
+    each order, so rows that are already partitioned by order stay where they are.
     """
-    planned = worklist.select("order_id", "set_key", "test_key").distinct()
     ranges = ref_ranges.select(F.col("id").alias("reference_id"), "value_from", "value_to", "text_referens")
     judged = judge_results(latest_results(test_results), ref_ranges, lab_tests).join(ranges, "reference_id", "left")
+    reported = F.struct(
+        "test_key", "result_id", "reported_value", "text_value", "value_from", "value_to", "text_referens", "flag", "reported_at"
+    )
+    results = judged.groupBy("order_id").agg(F.collect_list(reported).alias("results"))
+    planned = worklist.groupBy("order_id").agg(F.collect_set(F.struct("set_key", "test_key")).alias("planned"))
+
+    def of_test(test: F.Column) -> F.Column:
+        found = F.filter("results", lambda r: r["test_key"] == test["test_key"])
+        return F.struct(test["set_key"].alias("set_key"), test["test_key"].alias("test_key"), found.alias("found"))
+
+    def unplanned(result: F.Column) -> F.Column:
+        return ~F.coalesce(F.exists("planned", lambda p: p["test_key"] == result["test_key"]), F.lit(False))
+
+    def alone(result: F.Column) -> F.Column:
+        no_set = F.lit(None).cast("string").alias("set_key")
+        return F.struct(no_set, result["test_key"].alias("test_key"), F.array(result).alias("found"))
+
+    tests = F.concat(
+        F.coalesce(F.transform("planned", of_test), F.array()),
+        F.coalesce(F.transform(F.filter("results", unplanned), alone), F.array()),
+    )
     return (
-        planned.join(judged, ["order_id", "test_key"], "full")
+        planned.join(results, "order_id", "full")
+        .select("order_id", F.inline(tests))
+        .select("order_id", "set_key", "test_key", F.explode_outer("found").alias("result"))
         .join(test_sets.select(F.col("keycode").alias("set_key"), F.col("name").alias("set_name")), "set_key", "left")
         .join(lab_tests.select("test_key", F.col("name").alias("test_name")), "test_key", "left")
         .select(
-            "order_id", "set_key", "set_name", "test_key", "test_name", "result_id", "reported_value", "text_value",
-            "value_from", "value_to", "text_referens", F.coalesce("flag", F.lit("pending")).alias("flag"), "reported_at",
+            "order_id", "set_key", "set_name", "test_key", "test_name", "result.result_id", "result.reported_value",
+            "result.text_value", "result.value_from", "result.value_to", "result.text_referens",
+            F.coalesce("result.flag", F.lit("pending")).alias("flag"), "result.reported_at",
         )
     )
 
