@@ -280,19 +280,23 @@ def service_turnaround(
     within ``due_date`` days, and the approximate median and 90th percentile
     of the turnaround.
     """
-    planned = worklist.select("order_id", "service_code", "test_key").distinct()
+    planned = worklist.groupBy("order_id", "service_code").agg(F.collect_set("test_key").alias("tests"))
     reported = (
         test_results.where(F.col("reported_at").isNotNull())
-        .groupBy("order_id", "test_key")
-        .agg(F.max("reported_at").alias("reported_at"))
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("test_key", "reported_at")).alias("reports"))
     )
+    own = F.filter(F.coalesce("reports", F.array()), lambda r: F.array_contains(F.col("tests"), r["test_key"]))
+    # Tests and reports are matched within each order: only the order is a join key, so its planned tests stay in place.
     per_order = (
-        planned.join(reported, ["order_id", "test_key"], "left")
-        .groupBy("order_id", "service_code")
-        .agg(
-            F.count(F.lit(1)).alias("n_planned"),
-            F.count("reported_at").alias("n_reported"),
-            F.max("reported_at").alias("completed_at"),
+        planned.join(reported, "order_id", "left")
+        .withColumn("own", own)
+        .select(
+            "order_id",
+            "service_code",
+            F.size("tests").alias("n_planned"),
+            F.size(F.array_distinct("own.test_key")).alias("n_reported"),
+            F.array_max("own.reported_at").alias("completed_at"),
         )
         .join(orders.select(F.col("id").alias("order_id"), "created_at"), "order_id", "inner")
     )

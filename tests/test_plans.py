@@ -66,7 +66,7 @@ def test_price_lookup_broadcasts_only_under_the_threshold(spark, small_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_tests_per_order, jobs.order_reports])
+@pytest.mark.parametrize("job", [jobs.repeated_tests_per_order, jobs.order_reports, jobs.service_turnaround])
 def test_jobs_by_order_shuffle_lines_and_not_their_many_tests(spark, small_root, job):
     plan = _plan(job(spark, small_root))
     assert re.search(r"hashpartitioning\(order_id#\w+, \d+\)", plan)
