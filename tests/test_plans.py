@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from labspark.plans import jobs
+from labspark.session import apply_settings
 
 
 def _plan(df) -> str:
@@ -71,3 +74,13 @@ def test_jobs_by_order_shuffle_lines_and_not_their_many_tests(spark, small_root,
     plan = _plan(job(spark, small_root))
     assert re.search(r"hashpartitioning\(order_id#\w+, \d+\)", plan)
     assert not re.search(r"hashpartitioning\(order_id#\w+, [^)]*test_key", plan)
+
+
+def test_larger_tables_make_more_tasks_not_larger_ones(spark, scratch_dir):
+    apply_settings(spark)
+    numbers = spark.range(0, 10_000_000, 1, 1).select(F.rand(1).alias("x"))
+    numbers.write.option("parquet.block.size", 1 << 20).parquet(f"{scratch_dir}/numbers")
+    stored = spark.read.parquet(f"{scratch_dir}/numbers")
+    size = sum(os.path.getsize(name.removeprefix("file://")) for name in stored.inputFiles())
+    assert stored.rdd.getNumPartitions() >= size / (8 << 20)
+    assert int(re.search(r"hashpartitioning\([^()]*, (\d+)\)", _plan(stored.groupBy("x").count()))[1]) >= 400
