@@ -122,6 +122,9 @@ def shards_in_order(
     evenly spread and different for every row.  Equal texts share the shard in
     which the first of them falls; within a shard every row, copies included,
     has the slot of its own place.
+
+    Shards and slots are worked out on one narrow row for each document; the
+    texts move only once, to their slots.
     """
     own = documents.select(
         "doc_id",
@@ -132,8 +135,9 @@ def shards_in_order(
         F.floor(place * runs).cast("int").alias("_cell"),
         tables.packed(documents, columns).alias("document"),
     )
+    rows = tables.stored(own.select("_place", "_cell", "_group", "size"), "document-places")
     cells = tables.stored(
-        own.groupBy("_group", "_cell")
+        rows.groupBy("_group", "_cell")
         .agg(F.sum("size").alias("_size"), F.count("*").alias("_rows"))
         .withColumn("_run", F.min("_cell").over(Window.partitionBy("_group"))),
         "shard-sizes",
@@ -150,9 +154,10 @@ def shards_in_order(
         .select("shard", "_cell", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
     )
     among = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_place")) - 1
-    return own.join(cells.drop("_rows").join(starts, ["shard", "_cell"]), ["_group", "_cell"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("_first") + among).alias("slot"), "document"
+    slots = rows.join(cells.drop("_rows").join(starts, ["shard", "_cell"]), ["_group", "_cell"]).select(
+        "_place", "shard", (F.col("_first") + among).alias("slot")
     )
+    return own.join(slots, "_place").select("doc_id", "size", "text_crc32", "shard", "slot", "document")
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
