@@ -54,6 +54,13 @@ def test_order_lines_are_not_shuffled_to_find_their_routes(spark, data_dir, name
     assert not re.search(r"hashpartitioning\((service_code|order_service|client_code)", final)
 
 
+@pytest.mark.parametrize("name", ["cost_overflow_orders", "increment_order_cost", "order_cost_drift"])
+def test_lines_move_to_their_order_before_they_are_summed(spark, small_root, name):
+    """So no task holds the sums of all orders whose lines it reads; the plan lists the last step first."""
+    plan = _plan(getattr(jobs, name)(spark, small_root))
+    assert plan.index("partial_sum(cost") < plan.index("Exchange hashpartitioning(order_id")
+
+
 def test_price_lookup_broadcasts_only_under_the_threshold(spark, small_root):
     from labspark.testing.compare import differences
 
